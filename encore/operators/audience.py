@@ -66,9 +66,12 @@ def act_total_sales(ds: Dataset) -> DataFrame:
         "actname", "total", "rank")
 
 
-def headline_sales(ds: Dataset) -> DataFrame:
-    """Tickets per headline act and year, each act closed by a 'Total' row,
-    in order of act total, act name, year."""
+SALES_ORDER = ["_total", "actname", "_is_total", "year"]
+
+
+def sales_rows(ds: Dataset) -> DataFrame:
+    """Detail and 'Total' rows of the sales report with their sort keys
+    (_total, _is_total); see :func:`headline_sales`."""
     years = act_year_sales(ds)
     totals = years.groupBy("actname").agg(F.sum("year_ticket_sold").cast("long").alias("_total"))
     detail = years.join(totals, "actname").select(
@@ -77,9 +80,13 @@ def headline_sales(ds: Dataset) -> DataFrame:
     closing = totals.select("actname", F.lit(TOTAL).alias("year"),
                             F.col("_total").alias("year_ticket_sold"), "_total",
                             F.lit(1).alias("_is_total"))
-    return (detail.unionByName(closing)
-            .orderBy("_total", "actname", "_is_total", "year")
-            .select("actname", "year", "year_ticket_sold"))
+    return detail.unionByName(closing)
+
+
+def headline_sales(ds: Dataset) -> DataFrame:
+    """Tickets per headline act and year, each act closed by a 'Total' row,
+    in order of act total, act name, year."""
+    return sales_rows(ds).orderBy(*SALES_ORDER).select("actname", "year", "year_ticket_sold")
 
 
 def headline_tickets(ds: Dataset) -> DataFrame:
