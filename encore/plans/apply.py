@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import booking, cancel, organise, refunds, replay
-from encore.sources.storage import fresh_folder
+from encore.sources.storage import ensure_checkpointing, fresh_folder
 from encore.sources.tables import (Dataset, load_dataset, load_requests, table_path,
                                    write_dataset, write_table)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise once in the shared checkpoint folder; later outputs reuse it."""
+    ensure_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _written(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     write_table(df, folder, name)
     return spark.read.parquet(table_path(folder, name))
@@ -54,7 +60,8 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _organised(spark: SparkSession, folder: str):
     ds = load_dataset(spark, folder)
-    return ds, organise.organise_gigs(ds, load_requests(spark, folder, "gig_proposal"))
+    return ds, organise.organise_gigs(ds, load_requests(spark, folder, "gig_proposal"),
+                                      keep=_checkpointed)
 
 
 def organise_gigs(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +135,7 @@ def _replayed(spark: SparkSession, folder: str):
     ds = load_dataset(spark, folder)
     return ds, replay.replay(ds, load_requests(spark, folder, "gig_proposal"),
                              load_requests(spark, folder, "booking_request"),
-                             load_requests(spark, folder, "cancel_request"))
+                             load_requests(spark, folder, "cancel_request"), keep=_checkpointed)
 
 
 def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from encore.functions.expressions import longer_than
 from encore.functions.ranking import global_rank, preceding_count
 from encore.operators.tickets import ticket_totals
 from encore.plans import outcomes as O
+from encore.plans.outcomes import Keep, as_is
 from encore.sources.tables import Dataset, one_per_request
 
 
@@ -88,9 +89,9 @@ def new_ticket_rows(ticket: DataFrame, accepted: DataFrame) -> DataFrame:
                     "pricetype", "cost", "customername", "customeremail"))
 
 
-def book_tickets(ds: Dataset, requests: DataFrame) -> Bookings:
+def book_tickets(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> Bookings:
     """Judge every request and append one ticket per accepted request."""
-    judged = judge_bookings(ds, requests)
+    judged = keep(judge_bookings(ds, requests))
     accepted = judged.filter(F.col("outcome") == F.lit(O.ACCEPTED))
     tickets = new_ticket_rows(ds.ticket, accepted)
     appended = ds.ticket.unionByName(tickets.drop("request_id"))

@@ -27,6 +27,7 @@ from encore.operators.lookups import act_ids
 from encore.operators.schedule import first_violation, flag_rules, sequence_slots
 from encore.operators.tickets import distinct_tickets, ticket_totals
 from encore.plans import outcomes as O
+from encore.plans.outcomes import Keep, as_is
 from encore.sources.tables import Dataset, one_per_request
 
 
@@ -148,7 +149,8 @@ def refund_list(ticket: DataFrame, judged: DataFrame) -> DataFrame:
                                                     "customeremail")
 
 
-def cancel_acts(ds: Dataset, requests: DataFrame) -> Cancellations:
+def cancel_acts(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> Cancellations:
     judged, removals = judge_cancellations(ds, requests)
+    judged = keep(judged)
     return Cancellations(judged, refund_list(ds.ticket, judged),
                          apply_cancellations(ds, judged, removals))

@@ -23,6 +23,7 @@ from encore.functions.ranking import global_rank
 from encore.operators.lookups import venue_ids
 from encore.operators.schedule import first_violation, flag_rules, sequence_slots
 from encore.plans import outcomes as O
+from encore.plans.outcomes import Keep, as_is
 from encore.sources.tables import Dataset, one_per_request
 
 
@@ -84,11 +85,15 @@ def judge_proposals(ds: Dataset, proposals: DataFrame) -> tuple[DataFrame, DataF
     return judged.withColumn("outcome", outcome), slots
 
 
-def organise_gigs(ds: Dataset, proposals: DataFrame) -> Organised:
-    """Judge every proposal and add each accepted gig, its adult price and slots."""
+def organise_gigs(ds: Dataset, proposals: DataFrame, keep: Keep = as_is) -> Organised:
+    """Judge every proposal and add each accepted gig, its adult price and slots.
+
+    ``keep`` may materialise the judged proposals (for example with an eager
+    checkpoint) when several outputs are written from them.
+    """
     judged, slots = judge_proposals(ds, proposals)
     ids = assign_gig_ids(ds.gig, judged)
-    judged = judged.join(ids, "request_id")
+    judged = keep(judged.join(ids, "request_id"))
     is_accepted = F.col("outcome") == F.lit(O.ACCEPTED)
     results = judged.select("request_id", "outcome",
                             F.when(is_accepted, F.col("gigid")).alias("gigid"))

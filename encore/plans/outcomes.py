@@ -1,5 +1,17 @@
 """Outcome codes returned for each request, in the order they are tested."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# A step that may materialise an intermediate result, e.g. ``DataFrame.checkpoint``.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 # Bookings
 GIG_NOT_FOUND = "GIG_NOT_FOUND"
 PRICETYPE_NOT_FOUND = "PRICETYPE_NOT_FOUND"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from encore.functions.ranking import preceding_count
 from encore.operators.schedule import audit
 from encore.plans import outcomes as O
+from encore.plans.outcomes import Keep, as_is
 from encore.plans.booking import book_tickets
 from encore.plans.cancel import cancelled_gigs, judge_cancellations, set_cancelled
 from encore.plans.organise import organise_gigs
@@ -39,9 +40,11 @@ class Replayed:
 
 
 def replay(ds: Dataset, proposals: DataFrame, bookings: DataFrame,
-           cancels: DataFrame) -> Replayed:
-    organised = organise_gigs(ds, proposals)
-    booked = book_tickets(ds, bookings)
+           cancels: DataFrame, keep: Keep = as_is) -> Replayed:
+    """Outcomes of the whole log and the final tables; ``keep`` may
+    materialise the judged requests of each kind."""
+    organised = organise_gigs(ds, proposals, keep)
+    booked = book_tickets(ds, bookings, keep)
     accepted = booked.outcomes.filter(F.col("outcome") == F.lit(O.ACCEPTED)).select(
         "request_id", "gigid")
     cancel_rows = one_per_request(cancels)
@@ -51,6 +54,7 @@ def replay(ds: Dataset, proposals: DataFrame, bookings: DataFrame,
                               name="extra")
               .filter(F.col("_booking") == 0).select("request_id", "extra"))
     judged, removals = judge_cancellations(ds, cancel_rows, tickets_before=before)
+    judged = keep(judged)
 
     removed = removals.join(
         judged.filter(F.col("outcome").isin(*O.REMOVING))
