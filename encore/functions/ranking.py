@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.sources.storage import ensure_checkpointing
+from encore.sources.storage import materialize
 
 _ID_SHIFT = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
@@ -28,18 +28,17 @@ def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank",
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (add tie-breakers) for the result to be
-    deterministic.  The sorted, numbered rows are checkpointed so that the
-    per-partition counts and the rows they are joined back to come from the
-    same materialised partitioning, also after a lost executor.
+    deterministic.  The sorted, numbered rows are written once (see
+    :func:`encore.sources.storage.materialize`) so that the per-partition
+    counts and the rows they are joined back to come from the same stored
+    partitioning, also after a lost executor.
     """
     spark = df.sparkSession
-    ensure_checkpointing(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_rank_part", F.spark_partition_id())
-                .withColumn("_rank_id", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = materialize(df.repartitionByRange(n, *order)
+                           .sortWithinPartitions(*order)
+                           .withColumn("_rank_part", F.spark_partition_id())
+                           .withColumn("_rank_id", F.monotonically_increasing_id()), "rank")
     sizes = numbered.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_rows"))
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: its size is bounded by the partition count.

@@ -131,16 +131,20 @@ def customer_act_years(ds: Dataset) -> DataFrame:
         F.sum("tickets").cast("long").alias("tickets"))
 
 
-def regular_customers(ds: Dataset) -> DataFrame:
+def regular_customers(ds: Dataset, keep=None) -> DataFrame:
     """Customers holding a ticket in every year an act headlined a live gig.
 
     Relational division by equal counts: a customer's distinct years for the
     act equal the act's number of headline years.  Acts with years but no
-    regular get one '[None]' row with 0 tickets.
+    regular get one '[None]' row with 0 tickets.  The per-customer table is
+    read twice (regulars, and acts without any); ``keep`` may materialise it
+    once, e.g. with ``DataFrame.checkpoint``.
     """
     act_years = _headline_names(ds).groupBy("actname").agg(
         F.count_distinct("year").alias("_act_years"))
     held = customer_act_years(ds)
+    if keep is not None:
+        held = keep(held)
     regulars = (held.join(act_years, "actname")
                 .filter(F.col("years") == F.col("_act_years"))
                 .select("actname", "customername", "customeremail", "tickets"))

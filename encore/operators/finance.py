@@ -98,28 +98,35 @@ def act_venue_costs(ds: Dataset) -> DataFrame:
         "capacity")
 
 
+def _dec(name: str):
+    return F.col(name).cast("decimal(38,0)")
+
+
 def feasible_gigs(ds: Dataset) -> DataFrame:
     """Venue and act pairs whose combined cost C can be recovered at the
     average ticket price within the venue's capacity, with the tickets needed.
 
     With S the income and N the number of distinct tickets of live gigs, a
     pair is feasible when capacity * S >= C * N, and needs ceil(C * N / S)
-    tickets, both in exact decimal(38,0) integers.  Empty when N is 0 or S is
-    not positive.
+    tickets, both exact.  Empty when N is 0 or S is not positive.
+
+    The test is rearranged per venue into the highest act fee it can carry,
+    floor((capacity * S - hirecost * N) / N), computed once per venue in
+    decimal(38,0); the pair condition is then a plain integer comparison,
+    and the exact ceiling is computed only for the feasible pairs.
     """
     totals = live_ticket_totals(ds.gig, ds.ticket).agg(
         F.sum("income").cast("decimal(38,0)").alias("_s"),
         F.sum("tickets_sold").cast("decimal(38,0)").alias("_n"))
     usable = totals.filter((F.col("_n") > 0) & (F.col("_s") > 0))
-    venue = ds.venue.select("venueid", "venuename", "hirecost", "capacity")
+    headroom = _dec("capacity") * F.col("_s") - _dec("hirecost") * F.col("_n")
+    # floor(a / n) for n > 0 is -ceil(-a / n).
+    venues = (ds.venue.select("venueid", "venuename", "hirecost", "capacity")
+              .crossJoin(F.broadcast(usable))  # one row
+              .withColumn("_max_fee", (-ceil_div(-headroom, F.col("_n"))).cast("long")))
     act = ds.act.select("actid", "actname", "standardfee")
-    cost = (F.col("hirecost").cast("decimal(38,0)") + F.col("standardfee").cast("decimal(38,0)"))
-    need = cost * F.col("_n")
-    # One-row totals: broadcasting them is bounded by construction.
-    venue_s = venue.crossJoin(F.broadcast(usable))
-    pairs = venue_s.join(act, F.col("capacity").cast("decimal(38,0)") * F.col("_s")
-                         >= (F.col("hirecost").cast("decimal(38,0)")
-                             + F.col("standardfee").cast("decimal(38,0)")) * F.col("_n"))
+    pairs = venues.join(act, F.col("standardfee") <= F.col("_max_fee"))
+    need = (_dec("hirecost") + _dec("standardfee")) * F.col("_n")
     required = ceil_div(need, F.col("_s")).cast("long")
     return (pairs.select("venueid", "actid", "venuename", "actname", "capacity",
                          required.alias("ticket_required"))

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import booking, cancel, organise, refunds, replay
-from encore.sources.storage import ensure_checkpointing, fresh_folder
+from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import (Dataset, load_dataset, load_requests, table_path,
                                    write_dataset, write_table)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise once in the shared checkpoint folder; later outputs reuse it."""
-    ensure_checkpointing(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise once in the shared work folder; later outputs reuse it."""
+    return materialize(df)
 
 
 def _written(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -38,9 +37,9 @@ def book_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Sell tickets for booking requests; writes ticket and outcomes."""
     ds = load_dataset(spark, folder)
     out = fresh_folder(spark, "book_tickets")
-    judged = _written(spark, booking.judge_bookings(ds, load_requests(spark, folder,
-                                                                       "booking_request")),
-                      out, "booking_outcomes")
+    judged = _written(spark, booking.judge_bookings(
+        ds, load_requests(spark, folder, "booking_request"), keep=_checkpointed),
+        out, "booking_outcomes")
     accepted = judged.filter(F.col("outcome") == "ACCEPTED")
     tickets = booking.new_ticket_rows(ds.ticket, accepted)
     write_table(ds.ticket.unionByName(tickets.drop("request_id")), out, "ticket")
@@ -51,7 +50,8 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket rows booking requests add, appended to a copy of ticket."""
     ds = load_dataset(spark, folder)
     out = fresh_folder(spark, "append_rows")
-    judged = booking.judge_bookings(ds, load_requests(spark, folder, "booking_request"))
+    judged = booking.judge_bookings(ds, load_requests(spark, folder, "booking_request"),
+                                    keep=_checkpointed)
     accepted = judged.filter(F.col("outcome") == "ACCEPTED")
     added = _written(spark, booking.new_ticket_rows(ds.ticket, accepted), out, "new_ticket")
     write_table(ds.ticket.unionByName(added.drop("request_id")), out, "ticket")
@@ -87,8 +87,8 @@ def accepted_rows_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cancelled(spark: SparkSession, folder: str):
     ds = load_dataset(spark, folder)
-    judged, removals = cancel.judge_cancellations(ds, load_requests(spark, folder,
-                                                                    "cancel_request"))
+    judged, removals = cancel.judge_cancellations(
+        ds, load_requests(spark, folder, "cancel_request"), keep=_checkpointed)
     return ds, judged, removals
 
 

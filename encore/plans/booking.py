@@ -48,8 +48,10 @@ def price_list(ds: Dataset) -> DataFrame:
     return ds.gig_ticket.groupBy("gigid", "pricetype").agg(F.min("cost").alias("price"))
 
 
-def judge_bookings(ds: Dataset, requests: DataFrame) -> DataFrame:
-    """One outcome row per distinct request_id."""
+def judge_bookings(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> DataFrame:
+    """One outcome row per distinct request_id.  ``keep`` may materialise the
+    requests joined to their gig, seats and price, which the running count
+    reads three times."""
     req = one_per_request(requests).select("request_id", "gigid", "customername",
                                            "customeremail", "pricetype")
     seats = gig_seats(ds).withColumn("_known", F.lit(True))
@@ -57,7 +59,7 @@ def judge_bookings(ds: Dataset, requests: DataFrame) -> DataFrame:
          .join(price_list(ds), ["gigid", "pricetype"], "left"))
     invalid = (F.col("customername").isNull() | F.col("customeremail").isNull()
                | longer_than("customername", O.MAX_TEXT) | longer_than("customeremail", O.MAX_TEXT))
-    r = r.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
+    r = keep(r.withColumn("_invalid", F.coalesce(invalid, F.lit(True))))
     listed = F.col("_known").isNotNull() & F.col("price").isNotNull()
     candidates = preceding_count(
         r.filter(listed).withColumn("_valid", F.when(F.col("_invalid"), 0).otherwise(1)),
@@ -91,7 +93,7 @@ def new_ticket_rows(ticket: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def book_tickets(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> Bookings:
     """Judge every request and append one ticket per accepted request."""
-    judged = keep(judge_bookings(ds, requests))
+    judged = keep(judge_bookings(ds, requests, keep))
     accepted = judged.filter(F.col("outcome") == F.lit(O.ACCEPTED))
     tickets = new_ticket_rows(ds.ticket, accepted)
     appended = ds.ticket.unionByName(tickets.drop("request_id"))

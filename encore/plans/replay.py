@@ -53,7 +53,7 @@ def replay(ds: Dataset, proposals: DataFrame, bookings: DataFrame,
     before = (preceding_count(log, group="gigid", order="request_id", flag="_booking",
                               name="extra")
               .filter(F.col("_booking") == 0).select("request_id", "extra"))
-    judged, removals = judge_cancellations(ds, cancel_rows, tickets_before=before)
+    judged, removals = judge_cancellations(ds, cancel_rows, tickets_before=before, keep=keep)
     judged = keep(judged)
 
     removed = removals.join(

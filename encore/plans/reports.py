@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import audience, constraints, finance, lookups, schedule
+from encore.sources.storage import materialize
 from encore.sources.tables import load_dataset
 
 
@@ -120,7 +121,7 @@ def customer_act_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regular_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return audience.regular_customers(_ds(spark, folder))
+    return audience.regular_customers(_ds(spark, folder), keep=materialize)
 
 
 def approx_headline_audience(spark: SparkSession, folder: str) -> DataFrame:

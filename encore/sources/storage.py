@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,3 +39,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     work_root(spark)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it
+    back: later plans start from the stored rows, which cuts the lineage and
+    survives the loss of executors."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
