@@ -74,8 +74,8 @@ def preceding_count(df: DataFrame, group: str, order: str, flag: str, name: str,
     per_chunk = chunked.groupBy(group, "_pc_chunk").agg(F.sum(flag).alias("_pc_n"))
     earlier = Window.partitionBy(group).orderBy("_pc_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(group, "_pc_chunk",
-                               F.coalesce(F.sum("_pc_n").over(earlier), F.lit(0)).alias("_pc_before"))
+    before = F.coalesce(F.sum("_pc_n").over(earlier), F.lit(0)).alias("_pc_before")
+    offsets = per_chunk.select(group, "_pc_chunk", before)
     inside = Window.partitionBy(group, "_pc_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     return (chunked.join(offsets, [group, "_pc_chunk"])

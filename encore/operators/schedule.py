@@ -66,7 +66,8 @@ def flag_rules(seq: DataFrame, overload: Column | None = None,
         F.coalesce(ontime < previous, F.lit(False)).alias("time_conflict"),
         F.coalesce(ontime > gap_limit, F.lit(False)).alias("gap_too_long"),
         F.coalesce(F.col("duration") > max_slot_minutes, F.lit(False)).alias("act_overtime"),
-        F.coalesce(F.to_date(ontime) != F.to_date(F.col("end")), F.lit(False)).alias("date_crossed"),
+        F.coalesce(F.to_date(ontime) != F.to_date(F.col("end")), F.lit(False))
+        .alias("date_crossed"),
         (F.coalesce(overload, F.lit(False)) if overload is not None else F.lit(False))
         .alias("venue_overload"),
     )

@@ -88,15 +88,17 @@ def accepted_rows_only(spark: SparkSession, folder: str) -> DataFrame:
 def _cancelled(spark: SparkSession, folder: str):
     ds = load_dataset(spark, folder)
     judged, removals = cancel.judge_cancellations(
-        ds, load_requests(spark, folder, "cancel_request"), keep=_checkpointed)
+        ds, load_requests(spark, folder, "cancel_request"))
     return ds, judged, removals
 
 
 def cancel_acts(spark: SparkSession, folder: str) -> DataFrame:
     """Remove acts from gigs; writes act_gig, gig, ticket, refunds and outcomes."""
-    ds, judged, removals = _cancelled(spark, folder)
+    ds = load_dataset(spark, folder)
     out = fresh_folder(spark, "cancel_acts")
-    judged = _written(spark, judged, out, "cancel_outcomes")
+    judged, removals = cancel.judge_cancellations(
+        ds, load_requests(spark, folder, "cancel_request"),
+        keep=lambda df: _written(spark, df, out, "cancel_outcomes"))
     changed = cancel.apply_cancellations(ds, judged, removals)
     _write_tables(changed, out, ["act_gig", "gig", "ticket"])
     write_table(cancel.refund_list(ds.ticket, judged), out, "refunds")

@@ -51,21 +51,20 @@ def judge_cancellations(ds: Dataset, requests: DataFrame,
 
     ``tickets_before`` optionally holds (request_id, extra) = tickets added to
     the request's gig by earlier calls, counted by the capacity rule.
-    ``keep`` may materialise the resolved requests and the request-slot
-    pairs, each read several times.
+    ``keep`` may materialise the judged outcomes, which every change and
+    the refund list are derived from.
     """
     req = (one_per_request(requests).select("request_id", "gigid", "actname")
            .join(act_ids(ds.act).select("actname", "actid"), "actname", "left")
            .join(ds.gig.select("gigid", "gigdate", "venueid").withColumn("_known", F.lit(True)),
                  "gigid", "left")
            .withColumn("_known", F.coalesce("_known", F.lit(False))))
-    req = keep(req)
     removals = _removals(ds, req)
     slots = ds.act_gig.select("gigid", "actid", "ontime", "duration").join(
         removals, ["gigid", "actid"], "left")
     candidates = req.filter(F.col("actid").isNotNull() & F.col("_known")).select(
         "request_id", "gigid", "gigdate", "venueid")
-    pairs = keep(candidates.join(slots, "gigid"))
+    pairs = candidates.join(slots, "gigid")
     r = F.col("request_id")
     seen_before = F.col("removed_at").isNull() | (F.col("removed_at") >= r)
     own = F.col("removed_at") == r
@@ -92,7 +91,8 @@ def judge_cancellations(ds: Dataset, requests: DataFrame,
                .when(headline, F.lit(O.CANCELLED_HEADLINE))
                .when(F.col("_rule").isNotNull(), F.lit(O.CANCELLED_RULES))
                .otherwise(F.lit(O.ACT_REMOVED)))
-    return judged.select("request_id", "gigid", "actid", outcome.alias("outcome")), removals
+    outcomes = judged.select("request_id", "gigid", "actid", outcome.alias("outcome"))
+    return keep(outcomes), removals
 
 
 def _load_at_request(ds: Dataset, candidates: DataFrame,
@@ -155,6 +155,5 @@ def refund_list(ticket: DataFrame, judged: DataFrame) -> DataFrame:
 
 def cancel_acts(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> Cancellations:
     judged, removals = judge_cancellations(ds, requests, keep=keep)
-    judged = keep(judged)
     return Cancellations(judged, refund_list(ds.ticket, judged),
                          apply_cancellations(ds, judged, removals))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -44,8 +44,12 @@ def validate(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFra
         reasons = _reasons(name)
         key = schemas.PRIMARY_KEYS.get(name)
         if key:
-            shared = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
-            rows = rows.withColumn("_shared", F.col(key).isNotNull() & shared)
+            # Keys held by more than one distinct row; a grouped count (with a
+            # map-side partial step) rather than a window, so a hot key is cheap.
+            shared = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                      .filter((F.col("_n") > 1) & F.col(key).isNotNull())
+                      .select(key, F.lit(True).alias("_shared")))
+            rows = rows.join(shared, key, "left")
             reasons.append(F.when(F.col("_shared"), F.lit(f"{key}:duplicate_key")))
         for column, parent, parent_column in REFERENCES.get(name, []):
             known = (tables[parent].select(F.col(parent_column).alias(column)).distinct()

@@ -54,7 +54,6 @@ def replay(ds: Dataset, proposals: DataFrame, bookings: DataFrame,
                               name="extra")
               .filter(F.col("_booking") == 0).select("request_id", "extra"))
     judged, removals = judge_cancellations(ds, cancel_rows, tickets_before=before, keep=keep)
-    judged = keep(judged)
 
     removed = removals.join(
         judged.filter(F.col("outcome").isin(*O.REMOVING))
