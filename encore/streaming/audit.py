@@ -19,7 +19,8 @@ from encore import schemas
 from encore.operators.schedule import audit
 from encore.sources.storage import fresh_folder
 from encore.sources.tables import Dataset, load_dataset
-from encore.streaming.state import latest, read_upto, save, table_stream
+from encore.streaming.state import (latest, read_gigs_upto, read_upto, save, save_by_gig,
+                                    table_stream)
 
 SLOT, TICKET = "slot", "ticket"
 WIDE = T.StructType(
@@ -40,13 +41,12 @@ def _widen(df: DataFrame, kind: str) -> DataFrame:
 
 def audit_batch(spark: SparkSession, ds: Dataset, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save(batch, state, "arrived", batch_id)
+        save_by_gig(batch, state, "arrived", batch_id)
         touched = batch.select("gigid").distinct()
-        seen = read_upto(spark, state, "arrived", WIDE, batch_id).drop("batch")
+        seen = read_gigs_upto(spark, state, "arrived", WIDE, batch_id, touched)
         slots = seen.filter(F.col("kind") == SLOT).select(*schemas.ACT_GIG.fieldNames())
         tickets = seen.filter(F.col("kind") == TICKET).select(*schemas.TICKET.fieldNames())
-        now = ds.replace(act_gig=slots.join(touched, "gigid", "left_semi"),
-                         ticket=tickets.join(touched, "gigid", "left_semi"))
+        now = ds.replace(act_gig=slots, ticket=tickets)
         verdicts = touched.join(audit(now, touched), "gigid", "left")
         save(verdicts.select("gigid", "rule"), state, "verdicts", batch_id)
     return handle

@@ -30,7 +30,8 @@ from encore.plans import booking, cancel, organise, replay
 from encore.plans import outcomes as O
 from encore.sources.storage import fresh_folder
 from encore.sources.tables import Dataset, load_dataset
-from encore.streaming.state import latest, read_upto, save, table_stream
+from encore.streaming.state import (latest, read_gigs_upto, read_upto, save, save_by_gig,
+                                    table_stream)
 
 BOOKING_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("gigid", T.LongType()),
@@ -50,8 +51,8 @@ LOG_OUT = T.StructType([
 
 
 def _seen_for_gigs(spark, state, name, batch_id, touched: DataFrame) -> DataFrame:
-    seen = read_upto(spark, state, f"arrived/{name}", schemas.ALL_TABLES[name], batch_id)
-    return seen.drop("batch").join(touched, "gigid", "left_semi")
+    return read_gigs_upto(spark, state, f"arrived/{name}", schemas.ALL_TABLES[name], batch_id,
+                          touched)
 
 
 def _run(stream: DataFrame, handle, state: str, available_now: bool) -> StreamingQuery:
@@ -65,7 +66,7 @@ def _run(stream: DataFrame, handle, state: str, available_now: bool) -> Streamin
 
 def booking_batch(spark: SparkSession, ds: Dataset, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save(batch, state, "arrived/booking_request", batch_id)
+        save_by_gig(batch, state, "arrived/booking_request", batch_id)
         touched = batch.select("gigid").distinct()
         seen = _seen_for_gigs(spark, state, "booking_request", batch_id, touched)
         judged = booking.judge_bookings(ds, seen)
@@ -92,7 +93,9 @@ def booked_tickets(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """The tickets the accepted requests add, numbered above existing ids."""
     ds = load_dataset(spark, folder)
     current = latest(read_upto(spark, state, "bookings", BOOKING_OUT), ["request_id"])
-    arrived = read_upto(spark, state, "arrived/booking_request", schemas.BOOKING_REQUEST)
+    arrived = read_upto(spark, state, "arrived/booking_request",
+                        T.StructType(schemas.BOOKING_REQUEST.fields
+                                     + [T.StructField("gig_bucket", T.IntegerType())]))
     accepted = (current.filter(F.col("outcome") == O.ACCEPTED)
                 .join(arrived.dropDuplicates(["request_id"])
                       .select("request_id", "pricetype", "customername", "customeremail"),
@@ -110,7 +113,7 @@ def stream_book_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancel_batch(spark: SparkSession, ds: Dataset, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save(batch, state, "arrived/cancel_request", batch_id)
+        save_by_gig(batch, state, "arrived/cancel_request", batch_id)
         touched = batch.select("gigid").distinct()
         seen = _seen_for_gigs(spark, state, "cancel_request", batch_id, touched)
         judged, _ = cancel.judge_cancellations(ds, seen)
@@ -213,15 +216,14 @@ def log_batch(spark: SparkSession, ds: Dataset, state: str):
                         + [T.StructField(c, t) for c, t in LOG_COLUMNS.items()])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save(batch, state, "arrived/log", batch_id)
+        save_by_gig(batch, state, "arrived/log", batch_id)
         _judge_new_proposals(
             spark, ds, state,
             batch.filter(F.col("kind") == replay.PROPOSAL).select(
                 *schemas.GIG_PROPOSAL.fieldNames()), batch_id)
         touched = (batch.filter(F.col("kind") != replay.PROPOSAL).select("gigid")
                    .filter(F.col("gigid").isNotNull()).distinct())
-        seen = (read_upto(spark, state, "arrived/log", wide, batch_id).drop("batch")
-                .join(touched, "gigid", "left_semi"))
+        seen = read_gigs_upto(spark, state, "arrived/log", wide, batch_id, touched)
         bookings = seen.filter(F.col("kind") == replay.BOOKING).select(
             *schemas.BOOKING_REQUEST.fieldNames())
         cancels = seen.filter(F.col("kind") == replay.CANCEL).select(

@@ -16,6 +16,8 @@ from encore import schemas
 from encore.sources.tables import table_path
 
 BATCH = "batch"
+BUCKET = "gig_bucket"
+GIG_BUCKETS = 64  # arrived rows are split by a hash of gigid into this many folders
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -55,6 +57,38 @@ def read_upto(spark: SparkSession, state: str, name: str, schema: T.StructType,
     return df if batch_id is None else df.filter(F.col(BATCH) <= F.lit(batch_id))
 
 
+def gig_bucket(column: str = "gigid"):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(GIG_BUCKETS)).cast("int")
+
+
+def save_by_gig(df: DataFrame, state: str, name: str, batch_id: int) -> None:
+    """Save a batch split into gig-hash folders, so that later reads of a few
+    gigs only open the folders of their buckets."""
+    (df.withColumn(BUCKET, gig_bucket()).write.mode("overwrite").partitionBy(BUCKET)
+     .parquet(f"{state}/{name}/{BATCH}={batch_id}"))
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """Gig buckets a batch touches; at most GIG_BUCKETS small integers."""
+    return [r[0] for r in batch.select(gig_bucket().alias("b")).distinct().collect()]
+
+
+def read_gigs_upto(spark: SparkSession, state: str, name: str, schema: T.StructType,
+                   batch_id: int, touched: DataFrame) -> DataFrame:
+    """Rows saved by :func:`save_by_gig` up to ``batch_id`` for the gigs in
+    ``touched``; only the touched buckets' folders are read."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()),
+                                               T.StructField(BUCKET, T.IntegerType())])
+    path = f"{state}/{name}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    buckets = touched_buckets(touched)
+    rows = (spark.read.schema(full).parquet(path)
+            .filter((F.col(BATCH) <= F.lit(batch_id)) & F.col(BUCKET).isin(buckets)))
+    return rows.join(touched.select("gigid").distinct(), "gigid", "left_semi").select(
+        *schema.fieldNames())
+
+
 def latest(df: DataFrame, key: list[str]) -> DataFrame:
     """The row of each key from its latest batch."""
     values = [c for c in df.columns if c not in key and c != BATCH]
