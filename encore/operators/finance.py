@@ -71,14 +71,13 @@ def list_prices(ds: Dataset) -> DataFrame:
 
 
 def average_ticket_price(ds: Dataset) -> DataFrame:
-    """One row: income, count and mean price over distinct tickets of live gigs."""
-    totals = live_ticket_totals(ds.gig, ds.ticket)
-    agg = totals.agg(F.sum("income").cast("long").alias("total_income"),
-                     F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("long").alias("tickets"))
-    return agg.select(
-        F.when(F.col("tickets") > 0, F.coalesce("total_income", F.lit(0))).otherwise(
-            F.coalesce("total_income", F.lit(0))).cast("long").alias("total_income"),
-        "tickets",
+    """One row: income, count and mean price over distinct tickets of live
+    gigs; the mean is null when there is no ticket."""
+    totals = live_ticket_totals(ds.gig, ds.ticket).agg(
+        F.coalesce(F.sum("income"), F.lit(0)).cast("long").alias("total_income"),
+        F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("long").alias("tickets"))
+    return totals.select(
+        "total_income", "tickets",
         F.when(F.col("tickets") > 0, F.col("total_income") / F.col("tickets"))
         .cast("double").alias("average_price"))
 
