@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.expressions import ADULT, ceil_div
+from encore.functions.expressions import ADULT, ceil_div, is_live
 from encore.operators.tickets import live_ticket_totals, ticket_totals
 from encore.sources.tables import Dataset
 
@@ -133,3 +133,31 @@ def feasible_gigs(ds: Dataset) -> DataFrame:
                      F.try_divide(F.col("ticket_required"), F.col("capacity")).desc_nulls_last(),
                      F.col("actname"), F.col("venueid"), F.col("actid"))
             .select("venueid", "actid", "venuename", "actname", "ticket_required"))
+
+
+def venue_utilisation(ds: Dataset) -> DataFrame:
+    """Per venue and year of live gigs: gigs held, seats offered (capacity per
+    gig), distinct tickets sold and the share of seats sold (null when no seat
+    was offered).  Gigs whose venue is missing are left out."""
+    sold = ticket_totals(ds.ticket).select("gigid", "tickets_sold")
+    gigs = (ds.gig.filter(is_live()).select("gigid", "venueid", F.year("gigdate").alias("year"))
+            .join(ds.venue.select("venueid", "venuename", "capacity"), "venueid")
+            .join(sold, "gigid", "left"))
+    per_venue = gigs.groupBy("venueid", "venuename", "year").agg(
+        F.count(F.lit(1)).alias("gigs"),
+        F.sum(F.col("capacity").cast("long")).alias("seats"),
+        F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("long").alias("tickets_sold"))
+    return per_venue.select(
+        "venueid", "venuename", "year", "gigs", "seats", "tickets_sold",
+        F.when(F.col("seats") > 0, F.col("tickets_sold") / F.col("seats")).alias("utilisation"))
+
+
+def act_earnings(ds: Dataset) -> DataFrame:
+    """Per act name and year of live gigs: slots played, distinct gigs and
+    the sum of agreed fees (null fees count 0).  Namesakes merge by name."""
+    slots = (ds.act_gig.join(ds.gig.filter(is_live()).select("gigid"), "gigid", "left_semi")
+             .join(ds.act.select("actid", "actname"), "actid"))
+    return slots.groupBy("actname", F.year("ontime").alias("year")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_distinct("gigid").alias("gigs"),
+        F.sum(F.coalesce("actfee", F.lit(0))).cast("long").alias("fees"))

@@ -73,3 +73,23 @@ FROM venue v CROSS JOIN act a CROSS JOIN tot
 WHERE tot.n > 0 AND tot.s > 0
   AND v.capacity * tot.s >= (CAST(v.hirecost AS HUGEINT) + a.standardfee) * tot.n
 """
+
+VENUE_UTILISATION = f"""
+WITH {_TICKETS},
+g AS (
+  SELECT g.gigid, g.venueid, v.venuename, v.capacity, CAST(year(g.gigdate) AS INTEGER) AS year,
+         coalesce(t.n, 0) AS sold
+  FROM gig g JOIN venue v ON v.venueid = g.venueid LEFT JOIN tt t ON t.gigid = g.gigid
+  WHERE g.gigid IN {_LIVE})
+SELECT venueid, venuename, year, count(*) AS gigs, sum(capacity) AS seats, sum(sold) AS tickets_sold,
+       CASE WHEN sum(capacity) > 0 THEN sum(sold) / sum(capacity) END AS utilisation
+FROM g GROUP BY venueid, venuename, year
+"""
+
+ACT_EARNINGS = f"""
+SELECT a.actname, CAST(year(ag.ontime) AS INTEGER) AS year, count(*) AS slots,
+       count(DISTINCT ag.gigid) AS gigs, sum(coalesce(ag.actfee, 0)) AS fees
+FROM act_gig ag JOIN act a ON a.actid = ag.actid
+WHERE ag.gigid IN {_LIVE}
+GROUP BY a.actname, year(ag.ontime)
+"""

@@ -83,6 +83,14 @@ def feasible_gigs(spark: SparkSession, folder: str) -> DataFrame:
     return finance.feasible_gigs(_ds(spark, folder))
 
 
+def venue_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return finance.venue_utilisation(_ds(spark, folder))
+
+
+def act_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    return finance.act_earnings(_ds(spark, folder))
+
+
 # Audience
 def gig_headline(spark: SparkSession, folder: str) -> DataFrame:
     return audience.gig_headline(_ds(spark, folder))

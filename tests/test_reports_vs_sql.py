@@ -24,6 +24,8 @@ CASES = {
     "average_ticket_price": finance_sql.AVERAGE_TICKET_PRICE,
     "act_venue_costs": finance_sql.ACT_VENUE_COSTS,
     "feasible_gigs": finance_sql.FEASIBLE_GIGS,
+    "venue_utilisation": finance_sql.VENUE_UTILISATION,
+    "act_earnings": finance_sql.ACT_EARNINGS,
     "gig_headline": audience_sql.GIG_HEADLINE,
     "gig_tickets_sold": audience_sql.GIG_TICKETS_SOLD,
     "act_year_sales": audience_sql.ACT_YEAR_SALES,
