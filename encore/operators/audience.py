@@ -71,16 +71,23 @@ SALES_ORDER = ["_total", "actname", "_is_total", "year"]
 
 def sales_rows(ds: Dataset) -> DataFrame:
     """Detail and 'Total' rows of the sales report with their sort keys
-    (_total, _is_total); see :func:`headline_sales`."""
-    years = act_year_sales(ds)
-    totals = years.groupBy("actname").agg(F.sum("year_ticket_sold").cast("long").alias("_total"))
-    detail = years.join(totals, "actname").select(
-        "actname", F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
-        "year_ticket_sold", "_total", F.lit(0).alias("_is_total"))
-    closing = totals.select("actname", F.lit(TOTAL).alias("year"),
-                            F.col("_total").alias("year_ticket_sold"), "_total",
-                            F.lit(1).alias("_is_total"))
-    return detail.unionByName(closing)
+    (_total, _is_total); see :func:`headline_sales`.
+
+    One grouping-sets aggregation produces both the (act, year) rows and the
+    per-act totals from a single pass over the per-gig counts; the sort key
+    is a window over the aggregated rows of one act (its years plus one).
+    """
+    per_gig = _headline_names(ds).join(gig_tickets_sold(ds), "gigid")
+    sets = per_gig.groupingSets([["actname", "year"], ["actname"]], "actname", "year").agg(
+        F.sum("ticket_sold").cast("long").alias("year_ticket_sold"),
+        F.grouping("year").alias("_is_total"))
+    act_total = F.max(F.when(F.col("_is_total") == 1, F.col("year_ticket_sold"))).over(
+        Window.partitionBy("actname"))
+    return sets.select(
+        "actname",
+        F.when(F.col("_is_total") == 1, F.lit(TOTAL))
+        .otherwise(F.lpad(F.col("year").cast("string"), 4, "0")).alias("year"),
+        "year_ticket_sold", act_total.alias("_total"), F.col("_is_total").cast("int"))
 
 
 def headline_sales(ds: Dataset) -> DataFrame:
