@@ -112,7 +112,11 @@ def _gig_slots(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
             .join(gig.select("gigid", "gigdate"), "gigid"))
 
 
-def _overloaded(ds: Dataset) -> DataFrame:
+def _overloaded(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
+    if gigs is not None:
+        wanted = gigs.select("gigid").distinct()
+        ds = ds.replace(gig=ds.gig.join(wanted, "gigid", "left_semi"),
+                        ticket=ds.ticket.join(wanted, "gigid", "left_semi"))
     occ = gig_occupancy(ds)
     return occ.select("gigid", F.coalesce(F.col("tickets_sold") > F.col("capacity"), F.lit(False))
                       .alias("overloaded"))
@@ -124,10 +128,11 @@ def slot_sequence(ds: Dataset) -> DataFrame:
     return seq.select("gigid", "position", "actid", "ontime", "duration", "previous", "next")
 
 
-def rule_flags_for(ds: Dataset, gigs: DataFrame) -> DataFrame:
-    """Sequenced and flagged slots of the given gigs."""
+def rule_flags_for(ds: Dataset, gigs: DataFrame, only_these: bool = False) -> DataFrame:
+    """Sequenced and flagged slots of the given gigs; with ``only_these`` the
+    tickets are counted for those gigs only."""
     seq = sequence_slots(_gig_slots(ds, gigs))
-    with_load = seq.join(_overloaded(ds), "gigid", "left")
+    with_load = seq.join(_overloaded(ds, gigs if only_these else None), "gigid", "left")
     return flag_rules(with_load, F.col("overloaded"))
 
 
@@ -147,7 +152,7 @@ def audit(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
     live = ds.gig.filter(is_live())
     if gigs is not None:
         live = live.join(gigs.select("gigid"), "gigid", "left_semi")
-    first = first_violation(rule_flags_for(ds, live))
+    first = first_violation(rule_flags_for(ds, live, only_these=gigs is not None))
     return first.filter(F.col("rule").isNotNull()).select("gigid", "rule")
 
 

@@ -34,10 +34,17 @@ class Bookings:
     dataset: Dataset         # the dataset with the new tickets appended
 
 
-def gig_seats(ds: Dataset) -> DataFrame:
-    """(gigid, capacity, sold) for every gig; capacity null when the venue is missing."""
-    sold = ticket_totals(ds.ticket).select("gigid", F.col("tickets_sold").alias("sold"))
-    return (ds.gig.select("gigid", "venueid")
+def gig_seats(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
+    """(gigid, capacity, sold) for every gig, or only for the gigids in
+    ``gigs``; capacity null when the venue is missing.  Restricting first
+    means only the tickets of requested gigs are aggregated."""
+    ticket, gig = ds.ticket, ds.gig
+    if gigs is not None:
+        wanted = gigs.select("gigid").distinct()
+        ticket = ticket.join(wanted, "gigid", "left_semi")
+        gig = gig.join(wanted, "gigid", "left_semi")
+    sold = ticket_totals(ticket).select("gigid", F.col("tickets_sold").alias("sold"))
+    return (gig.select("gigid", "venueid")
             .join(ds.venue.select("venueid", "capacity"), "venueid", "left")
             .join(sold, "gigid", "left")
             .select("gigid", "capacity", F.coalesce("sold", F.lit(0)).cast("long").alias("sold")))
@@ -54,7 +61,7 @@ def judge_bookings(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> Data
     reads three times."""
     req = one_per_request(requests).select("request_id", "gigid", "customername",
                                            "customeremail", "pricetype")
-    seats = gig_seats(ds).withColumn("_known", F.lit(True))
+    seats = gig_seats(ds, req).withColumn("_known", F.lit(True))
     r = (req.join(seats, "gigid", "left")
          .join(price_list(ds), ["gigid", "pricetype"], "left"))
     invalid = (F.col("customername").isNull() | F.col("customeremail").isNull()

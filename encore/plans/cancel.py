@@ -98,7 +98,9 @@ def judge_cancellations(ds: Dataset, requests: DataFrame,
 def _load_at_request(ds: Dataset, candidates: DataFrame,
                      tickets_before: DataFrame | None) -> DataFrame:
     """(request_id, _overloaded): tickets of the gig at the request > capacity."""
-    sold = ticket_totals(ds.ticket).select("gigid", F.col("tickets_sold").alias("_sold"))
+    # Only the tickets of gigs named by requests are counted.
+    named = ds.ticket.join(candidates.select("gigid").distinct(), "gigid", "left_semi")
+    sold = ticket_totals(named).select("gigid", F.col("tickets_sold").alias("_sold"))
     load = (candidates.select("request_id", "gigid", "venueid")
             .join(ds.venue.select("venueid", "capacity"), "venueid", "left")
             .join(sold, "gigid", "left"))
