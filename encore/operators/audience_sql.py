@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the headline and audience reports."""
+"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the headline and audience reports."""
 
 _LIVE = "(SELECT gigid FROM gig WHERE gigstatus IS NOT NULL AND gigstatus <> 'Cancelled')"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for name lookups and constraint checks."""
+"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for name lookups and constraint checks."""
 
 from encore import schemas
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the finance reports."""
+"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the finance reports."""
 
 _TICKETS = """tt AS (
   SELECT gigid, count(*) AS n, sum(cost) AS income

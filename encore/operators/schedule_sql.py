@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the schedule reports, over views named
+"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the schedule reports, over views named
 after the tables.  Tests compare each report with its statement."""
 
 _TICKETS = """tt AS (

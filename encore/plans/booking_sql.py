@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for applying booking requests in call order."""
+"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for applying booking requests in call order."""
 
 BOOK_TICKETS = """
 WITH r AS (

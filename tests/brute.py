@@ -1,4 +1,4 @@
-"""Brute-force reference: apply requests one at a time in plain Python.
+"""Brute-force check: apply requests one at a time in plain Python.
 
 This follows the rules as a sequential application would, with no set-based
 tricks, so it is an independent check of the Spark plans on small tables.

@@ -1,4 +1,4 @@
-"""Shared helpers for tests: DuckDB reference runs and multiset comparison."""
+"""Shared helpers for tests: DuckDB runs and multiset comparison."""
 
 from __future__ import annotations
 

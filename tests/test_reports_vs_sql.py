@@ -1,4 +1,4 @@
-"""Every report with a reference statement returns the same multiset of rows
+"""Every report with an SQL statement returns the same multiset of rows
 as DuckDB running that statement over the same files."""
 
 import pytest
