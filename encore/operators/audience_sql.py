@@ -1,4 +1,7 @@
-"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the headline and audience reports."""
+"""The headline and audience reports as plain SQL (DuckDB dialect).
+
+The tests compare the Spark plans with these statements.
+"""
 
 _LIVE = "(SELECT gigid FROM gig WHERE gigstatus IS NOT NULL AND gigstatus <> 'Cancelled')"
 

@@ -1,4 +1,7 @@
-"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for name lookups and constraint checks."""
+"""Name lookups and constraint checks as plain SQL (DuckDB dialect).
+
+The tests compare the Spark plans with these statements.
+"""
 
 from encore import schemas
 

@@ -1,4 +1,7 @@
-"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the finance reports."""
+"""The finance reports as plain SQL (DuckDB dialect).
+
+The tests compare the Spark plans with these statements.
+"""
 
 _TICKETS = """tt AS (
   SELECT gigid, count(*) AS n, sum(cost) AS income

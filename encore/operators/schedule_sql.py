@@ -1,5 +1,6 @@
-"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for the schedule reports, over views named
-after the tables.  Tests compare each report with its statement."""
+"""The schedule reports as plain SQL (DuckDB dialect), over views named after
+the tables.  The tests compare each report with its statement.
+"""
 
 _TICKETS = """tt AS (
   SELECT gigid, count(*) AS n, sum(cost) AS income

@@ -1,4 +1,7 @@
-"""Plain SQL (DuckDB dialect), compared with the Spark plans by the tests, for applying booking requests in call order."""
+"""Applying booking requests in call order, as plain SQL (DuckDB dialect).
+
+The tests compare the Spark plan with this statement.
+"""
 
 BOOK_TICKETS = """
 WITH r AS (
