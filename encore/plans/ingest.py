@@ -100,7 +100,8 @@ def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m encore.plans.ingest INPUT_FOLDER OUTPUT_FOLDER", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("encore-ingest").getOrCreate()
+    spark = (SparkSession.builder.appName("encore-ingest")
+             .config("spark.ui.enabled", "false").getOrCreate())
     ingest(spark, argv[0], argv[1]).show(truncate=False)
     return 0
 

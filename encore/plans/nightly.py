@@ -53,7 +53,8 @@ def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m encore.plans.nightly INPUT_FOLDER OUTPUT_FOLDER", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("encore-nightly").getOrCreate()
+    spark = (SparkSession.builder.appName("encore-nightly")
+             .config("spark.ui.enabled", "false").getOrCreate())
     run_nightly(spark, argv[0], argv[1]).show(truncate=False)
     return 0
 
