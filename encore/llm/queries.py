@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import curriculum, line_runs, pieces, simhash, toxicity
+from encore.llm import curriculum, line_runs, pieces, projection_forest, simhash, toxicity, virtual_slots, warc
+from encore.sources.storage import fresh_folder, materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return projection_forest.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its capture reads after all have been written to web archives."""
+    archives = fresh_folder(spark, "archives")
+    warc.write_pages(_table(spark, folder, "pages"), archives)
+    page = F.element_at("metadata.fields", "page-id").cast("long")
+    read = warc.captures(warc.read_records(spark, archives, payloads=False)).select(
+        "capture_id", page.alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_id"))
+    read = materialize(read, "captures")
+    first = read.filter("record_type = 'response'").select(
+        F.col("capture_id").alias("refers_id"), F.col("page_id").alias("refers_to"))
+    return read.join(first, "refers_id", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in one of eight shards of nearly equal bytes for every document."""
+    rows = virtual_slots.records(_table(spark, folder, "documents"), shards=8)
+    slot_map = virtual_slots.SlotMap.balanced(virtual_slots.slot_sizes(rows), shards=8)
+    slot_map.save(spark, fresh_folder(spark, "slot-map"))
+    return virtual_slots.place(rows, slot_map).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
