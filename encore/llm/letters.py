@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ _SYMBOL = "".join(map(re.escape, LOOK_ALIKES))
 _DISGUISED = re.compile(rf"[{_SYMBOL}]|(.)\1\1")
 _LETTER = re.compile(r"[^\W\d_]")
 _WORD = re.compile(r"[^\W\d_]+")
+_RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _SPACED = re.compile(rf"(?<![^\s])(?:[^\W_]|[{_SYMBOL}])(?:[ ._*\-](?:[^\W_]|[{_SYMBOL}])){{2,}}(?![^\s.,;:?])")
 
 
@@ -72,25 +74,25 @@ class LetterModel:
         pairs = counts.sum(0)
         single = (pairs.sum(0) + 1) / (pairs.sum() + _CLASSES)
         after_one = (pairs + 5 * single) / (pairs.sum(1, keepdims=True) + 5)
-        self.log = np.log((counts + 5 * after_one) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
+        # One list, as single numbers are read from it.
+        self.log = np.log((counts + 5 * after_one) / (counts.sum(2, keepdims=True) + 5)).ravel().tolist()
 
     def restore(self, disguised: str) -> str:
         """The likeliest reading of a lower-case string."""
         paths: dict[tuple[int, int], tuple] = {(0, 0): (0.0, None)}
-        for run in re.finditer(r"(.)\1*", disguised, re.DOTALL):
+        for run in _RUNS.finditer(disguised):
             new: dict[tuple[int, int], tuple] = {}
-            for letters, cost in _readings(run[1], len(run[0])):
-                codes = _classes(letters).tolist()
+            for letters, codes, cost in _readings(run[1], min(len(run[0]), 3)):
                 for (a, b), (score, back) in paths.items():
                     score += cost
                     for c in codes:
-                        score += self.log.item(a, b, c)
+                        score += self.log[(a * _CLASSES + b) * _CLASSES + c]
                         a, b = b, c
-                    if score > new.get((a, b), (-math.inf,))[0]:
+                    if (a, b) not in new or score > new[a, b][0]:
                         new[a, b] = (score, (back, letters))
             paths = new
-        back = max(((score + self.log.item(a, b, 0), back) for (a, b), (score, back) in paths.items()),
-                   key=lambda path: path[0])[1]
+        back = max(((score + self.log[(a * _CLASSES + b) * _CLASSES], back)
+                    for (a, b), (score, back) in paths.items()), key=lambda path: path[0])[1]
         parts = []
         while back:
             back, letters = back
@@ -98,14 +100,17 @@ class LetterModel:
         return "".join(reversed(parts))
 
 
-def _readings(char: str, times: int) -> list[tuple[str, float]]:
-    """What a run of one character may stand for, with log-probabilities."""
+@lru_cache(1 << 12)
+def _readings(char: str, times: int) -> list[tuple[str, list[int], float]]:
+    """What a run of one character may stand for: letters, their classes and a log-probability."""
     if char in LOOK_ALIKES:
         found = [(x * n, 0.0) for x in LOOK_ALIKES[char] for n in range(1, min(times, 2) + 1)]
-        return [*found, (" ", _LOG_LITERAL), *([] if char.isdigit() else [("", _LOG_DROPPED)])]
-    if not char.isalpha():
-        return [(" ", 0.0), ("", 0.0)] if char in " ._*-" else [(" ", 0.0)]
-    return [(char, 0.0 if times != 2 else _LOG_SHORTENED), *([(char * 2, 0.0)] if times > 1 else [])]
+        found += [(" ", _LOG_LITERAL), *([] if char.isdigit() else [("", _LOG_DROPPED)])]
+    elif char.isalpha():
+        found = [(char, 0.0 if times != 2 else _LOG_SHORTENED), *([(char * 2, 0.0)] if times > 1 else [])]
+    else:
+        found = [(" ", 0.0), ("", 0.0)] if char in " ._*-" else [(" ", 0.0)]
+    return [(letters, _classes(letters).tolist(), cost) for letters, cost in found]
 
 
 def spaced_words(text: str) -> list[str]:

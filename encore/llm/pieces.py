@@ -12,10 +12,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -23,7 +24,9 @@ from sentencepiece import sentencepiece_model_pb2
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LONG = 48  # longer words go one by one
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 400_000
+_TOGETHER = 4096
+_MAYBE = np.uint64(44)
 _CHUNK = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 
@@ -34,7 +37,9 @@ class Pieces:
     def __init__(self, path: str) -> None:
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+            content = file.read()
+        model.ParseFromString(content)
+        self.digest = xxhash.xxh3_128_digest(content)
         spec = model.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.escape_whitespaces:
             raise ValueError("only models that leave the text as it is are supported")
@@ -51,11 +56,13 @@ class Pieces:
         self.names = [p.piece for p in model.pieces]
         known = "".join(sorted(c for c in self.ids if len(c) == 1))
         self.unknown = re.compile(f"([^{re.escape(known)}])")
-        hashes = np.array([_hashes(np.array([[*map(ord, p)]], np.uint64))[0, -1] for p in self.ids])
+        hashes = np.array([_hashes(np.array([[ord(c)] for c in p], np.uint64))[-1, 0] for p in self.ids])
         order = np.argsort(hashes)
         self.keys, self.key_ids = hashes[order], np.array([*self.ids.values()])[order]
+        self.maybe = np.zeros(1 << 20, bool)  # whether a key begins with these 20 bits
+        self.maybe[self.keys >> _MAYBE] = True
         self.powers = np.array([pow(int(_BASE), n, 1 << 64) for n in range(_LONG + 1)], np.uint64)
-        self.pairs: dict[int, bool] = {}
+        self.pairs, self.pair_fits = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.edges: dict[tuple[int, int], list] = {}
         self.words: dict[str, bytes] = {}
@@ -80,49 +87,59 @@ class Pieces:
                 for x in _CHUNK.findall(self.prefix + text.replace(" ", _SPACE))]
 
     def _learn(self, chunks: set[str]) -> None:
-        parts = {c: self.unknown.split(c[1:] if c[0] == "\0" else _SPACE + c) for c in chunks}
-        words = sorted({w for p in parts.values() for w in p[::2] if w}, key=len)
-        found: dict[str, bytes] = {}
-        for length, group in groupby(words, len):
-            same = list(group)
-            for at in range(0, len(same), 20_000):
-                some = same[at:at + 20_000]
-                found |= zip(some, self._search(some, length) if length <= _LONG else map(self._search_long, some))
-        for chunk, split in parts.items():
-            self.words[chunk] = b"".join(
+        plain = [c for c in chunks if c[0] != "\0" and not self.unknown.search(c)]
+        for c, ids in zip(plain, self._ids_of([_SPACE + c for c in plain])):
+            self.words[c] = ids
+        mixed = {c: self.unknown.split(c[1:] if c[0] == "\0" else _SPACE + c) for c in chunks.difference(plain)}
+        words = [*{w for parts in mixed.values() for w in parts[::2] if w}]
+        found = dict(zip(words, self._ids_of(words)))
+        for c, parts in mixed.items():
+            self.words[c] = b"".join(
                 found[w] if i % 2 == 0 else np.array([self.bytes_at + b for b in w.encode()], np.int32).tobytes()
-                for i, w in enumerate(split) if w)
+                for i, w in enumerate(parts) if w)
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of words without unknown characters, as bytes."""
+        found: list[bytes] = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        for length, group in groupby(order, key=lambda i: len(words[i])):
+            for same in batched(group, _TOGETHER):
+                some = [words[i] for i in same]
+                for i, ids in zip(same, self._search(some, length) if length <= _LONG else map(self._search_long, some)):
+                    found[i] = ids
+        return found
 
     def _search(self, words: list[str], length: int) -> list[bytes]:
-        """Ids of words of one length, as bytes."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, length).astype(np.uint64)
-        hashes = np.concatenate([np.zeros((len(words), 1), np.uint64), _hashes(codes)], axis=1)
-        last = np.full((len(words), length + 1), -1)
-        best = np.full((len(words), length + 1), -np.inf)
-        best[:, 0] = 0
+        """Ids of words of one length.  Rows of the tables are places, columns are words."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, length).T.astype(np.uint64)
+        hashes = np.concatenate([np.zeros((1, len(words)), np.uint64), _hashes(codes)])
+        last = np.full((length + 1, len(words)), -1, np.int32)
+        best = np.full((length + 1, len(words)), -np.inf)
+        best[0] = 0
         for end in range(1, length + 1):
-            starts = np.arange(max(0, end - self.longest), end)
-            wanted = hashes[:, end, None] - hashes[:, starts] * self.powers[end - starts]
+            low = max(0, end - self.longest)
+            wanted = hashes[end] - hashes[low:end] * self.powers[end - low:0:-1, None]
+            start, word = np.nonzero(self.maybe[wanted >> _MAYBE])
+            wanted = wanted[start, word]
             at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            row, start = np.nonzero(self.keys[at] == wanted)
-            piece, start = self.key_ids[at[row, start]], starts[start]
-            value = np.full((len(words), len(starts)), -np.inf)
-            value[row, start - starts[0]] = (np.where(self._follow(last[row, start], piece, start == 0), 0.0, -np.inf)
-                                             if self.bpe else best[row, start] + self.scores[piece])
-            ids = np.zeros(value.shape, int)
-            ids[row, start - starts[0]] = piece
-            top = value.argmax(axis=1)
-            rows = np.arange(len(words))
-            best[:, end] = value[rows, top]
-            last[:, end] = np.where(np.isfinite(best[:, end]), ids[rows, top], -1)
+            known = self.keys[at] == wanted
+            start, word, piece = start[known] + low, word[known], self.key_ids[at[known]]
+            if self.bpe:
+                value = np.where(self._follow(last[start, word], piece, start == 0), 0.0, -np.inf)
+            else:
+                value = best[start, word] + self.scores[piece]
+            np.maximum.at(best[end], word, value)
+            top = (value == best[end, word]) & (value > -np.inf)
+            last[end, word[top][::-1]] = piece[top][::-1]  # of equals the longest piece
         # All words walk back together from their ends.
-        end, steps = np.full(len(words), length), []
+        end, steps, columns = np.full(len(words), length), [], np.arange(len(words))
         while (end > 0).any():
-            piece = np.where(end > 0, last[rows, end], -1)
+            piece = np.where(end > 0, last[end, columns], -1)
             steps.append(piece)
             end = np.where(end > 0, end - self.lengths[piece], 0)
         path = np.stack(steps[::-1], axis=1).astype(np.int32)
-        return [p[p >= 0].tobytes() for p in path]
+        ids, ends = path[path >= 0].tobytes(), np.cumsum(4 * (path >= 0).sum(axis=1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _search_long(self, word: str) -> bytes:
         """The same search for one word."""
@@ -142,21 +159,23 @@ class Pieces:
         return np.array(ids[::-1], np.int32).tobytes()
 
     def _follow(self, before: np.ndarray, piece: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Whether merging leaves each two neighbours, or a first piece, as they are."""
-        keys, back = np.unique((before + 1) * len(self.names) + piece, return_inverse=True)
-        fits = [self._pair(k // len(self.names) - 1, k % len(self.names)) for k in keys.tolist()]
-        return np.array(fits, bool)[back] & (first | (before >= 0))
+        """Whether merging leaves each two neighbours, or a first piece, as they are.  Answers
+        are kept in a table of fixed size, where a new one may take the place of another."""
+        keys = (before.astype(np.int64) + 1) * len(self.names) + piece
+        slots = keys * 0x2545F4914F6CDD1D >> 43 & len(self.pairs) - 1
+        fits = self.pair_fits[slots]
+        new = np.flatnonzero(self.pairs[slots] != keys)
+        if len(new):
+            asked, one, back = np.unique(keys[new], return_index=True, return_inverse=True)
+            answers = np.array([self._pair(k // len(self.names) - 1, k % len(self.names)) for k in asked.tolist()])
+            fits[new] = answers[back]
+            self.pairs[slots[new[one]]], self.pair_fits[slots[new[one]]] = asked, answers
+        return fits & (first | (before >= 0))
 
     def _pair(self, before: int, piece: int) -> bool:
-        key = (before + 1) * len(self.names) + piece
-        fits = self.pairs.get(key)
-        if fits is None:
-            if before < 0:
-                fits = self._halves(self.names[piece]) is not None
-            else:
-                fits = self._apart(self._edge(piece, 0), self._edge(before, 1))
-            self.pairs[key] = fits
-        return fits
+        if before < 0:
+            return self._halves(self.names[piece]) is not None
+        return self._apart(self._edge(piece, 0), self._edge(before, 1))
 
     def _apart(self, right: list[tuple], left: list[tuple]) -> bool:
         """Whether no merge joins the edges of two neighbours while both grow."""
@@ -205,36 +224,68 @@ class Pieces:
 
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
-    """Hashes of all beginnings of each row, modulo 2 ** 64."""
+    """Hashes of all beginnings of each column, modulo 2 ** 64."""
     out = np.empty_like(codes)
-    total = np.zeros(len(codes), np.uint64)
-    for i in range(codes.shape[1]):
-        total = total * _BASE + codes[:, i] + np.uint64(1)
-        out[:, i] = total
+    total = np.zeros(codes.shape[1], np.uint64)
+    for i, row in enumerate(codes):
+        out[i] = total = total * _BASE + row + np.uint64(1)
     return out
 
 
+_WARM: dict[bytes, Pieces] = {}
+
+
+def _warm(pieces: Pieces) -> Pieces:
+    """The same pieces with the words that this process has met in earlier tasks."""
+    return _WARM.setdefault(pieces.digest, pieces)
+
+
+def _model(path: str | None) -> Pieces:
+    return Pieces(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def _encoded(texts: pa.Array, pieces: Pieces, check: bool) -> tuple[pa.Array, pa.Array]:
+    """Ids of each text and, if asked for, whether they decode to it."""
+    ids, restored = [np.empty(0, np.int32)], []
+    for at in range(0, len(texts), 500):
+        some = texts[at:at + 500].to_pylist()
+        new = pieces.encode(some)
+        ids += new
+        restored += [pieces.decode(x.tolist()) == (t or "") for x, t in zip(new, some)] if check else [None] * len(some)
+    ends = np.cumsum([*map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), pa.array(restored, pa.bool_())
+
+
 def piece_ids(text: Column, model: str | None = None) -> Column:
     """Ids (array of int) of ``text`` under the SentencePiece model file ``model``, by default
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names.  No ids for null and empty
     texts.  Characters without a piece become their UTF-8 bytes."""
-    pieces = Pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = _model(model)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = [x for at in range(0, len(texts), 500) for x in pieces.encode(texts[at:at + 500].to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            yield _encoded(texts, _warm(pieces), check=False)[0]
+    return encoded(text)
+
+
+def checked_piece_ids(text: Column, model: str | None = None) -> Column:
+    """``piece_ids`` and whether they decode to the text (``restored``), as a struct.  A text
+    that holds U+2581, the pieces' sign for a space, is not restored."""
+    pieces = _model(model)
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.StructArray.from_arrays(_encoded(texts, _warm(pieces), check=True), ["piece_ids", "restored"])
     return encoded(text)
 
 
 def text_of(ids: Column, model: str | None = None) -> Column:
     """The text that :func:`piece_ids` made ``ids`` from; empty for null."""
-    pieces = Pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = _model(model)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([pieces.decode(x.values.to_pylist()) if x.is_valid else "" for x in lists], pa.string())
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.array([pieces.decode(x.values.to_pylist()) if x.is_valid else "" for x in lists], pa.string())
     return decoded(ids)

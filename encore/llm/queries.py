@@ -38,11 +38,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, their number, and whether they decode to its text."""
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", "text", pieces.piece_ids(F.col("text")).alias("piece_ids"))
-    return encoded.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-        (pieces.text_of(F.col("piece_ids")) == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = _table(spark, folder, "documents").select("doc_id", pieces.checked_piece_ids(F.col("text")).alias("new"))
+    return encoded.select("doc_id", "new.piece_ids", F.size("new.piece_ids").alias("n_pieces"), "new.restored")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
