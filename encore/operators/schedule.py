@@ -113,11 +113,9 @@ def _gig_slots(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
 
 
 def _overloaded(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
-    if gigs is not None:
-        wanted = gigs.select("gigid").distinct()
-        ds = ds.replace(gig=ds.gig.join(wanted, "gigid", "left_semi"),
-                        ticket=ds.ticket.join(wanted, "gigid", "left_semi"))
     occ = gig_occupancy(ds)
+    if gigs is not None:
+        occ = occ.join(gigs.select("gigid").distinct(), "gigid", "left_semi")
     return occ.select("gigid", F.coalesce(F.col("tickets_sold") > F.col("capacity"), F.lit(False))
                       .alias("overloaded"))
 

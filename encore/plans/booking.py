@@ -34,16 +34,17 @@ class Bookings:
     dataset: Dataset         # the dataset with the new tickets appended
 
 
-def gig_seats(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
+def gig_seats(ds: Dataset, gigs: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
     """(gigid, capacity, sold) for every gig, or only for the gigids in
-    ``gigs``; capacity null when the venue is missing.  Restricting first
-    means only the tickets of requested gigs are aggregated."""
-    ticket, gig = ds.ticket, ds.gig
+    ``gigs``; capacity null when the venue is missing.  ``totals`` may hold
+    the ticket totals if they are known.  Tickets are totalled before gigs are
+    chosen, so that a gig with many tickets stays spread over tasks."""
+    gig, totals = ds.gig, ticket_totals(ds.ticket) if totals is None else totals
     if gigs is not None:
         wanted = gigs.select("gigid").distinct()
-        ticket = ticket.join(wanted, "gigid", "left_semi")
+        totals = totals.join(wanted, "gigid", "left_semi")
         gig = gig.join(wanted, "gigid", "left_semi")
-    sold = ticket_totals(ticket).select("gigid", F.col("tickets_sold").alias("sold"))
+    sold = totals.select("gigid", F.col("tickets_sold").alias("sold"))
     return (gig.select("gigid", "venueid")
             .join(ds.venue.select("venueid", "capacity"), "venueid", "left")
             .join(sold, "gigid", "left")
@@ -55,13 +56,14 @@ def price_list(ds: Dataset) -> DataFrame:
     return ds.gig_ticket.groupBy("gigid", "pricetype").agg(F.min("cost").alias("price"))
 
 
-def judge_bookings(ds: Dataset, requests: DataFrame, keep: Keep = as_is) -> DataFrame:
+def judge_bookings(ds: Dataset, requests: DataFrame, keep: Keep = as_is,
+                   totals: DataFrame | None = None) -> DataFrame:
     """One outcome row per distinct request_id.  ``keep`` may materialise the
     requests joined to their gig, seats and price, which the running count
     reads three times."""
     req = one_per_request(requests).select("request_id", "gigid", "customername",
                                            "customeremail", "pricetype")
-    seats = gig_seats(ds, req).withColumn("_known", F.lit(True))
+    seats = gig_seats(ds, req, totals).withColumn("_known", F.lit(True))
     r = (req.join(seats, "gigid", "left")
          .join(price_list(ds), ["gigid", "pricetype"], "left"))
     invalid = (F.col("customername").isNull() | F.col("customeremail").isNull()

@@ -46,13 +46,15 @@ def _removals(ds: Dataset, req: DataFrame) -> DataFrame:
 
 def judge_cancellations(ds: Dataset, requests: DataFrame,
                         tickets_before: DataFrame | None = None,
-                        keep: Keep = as_is) -> tuple[DataFrame, DataFrame]:
+                        keep: Keep = as_is,
+                        totals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(outcomes, removals).
 
     ``tickets_before`` optionally holds (request_id, extra) = tickets added to
     the request's gig by earlier calls, counted by the capacity rule.
     ``keep`` may materialise the judged outcomes, which every change and
-    the refund list are derived from.
+    the refund list are derived from.  ``totals`` may hold the ticket totals
+    per gig if they are known.
     """
     req = (one_per_request(requests).select("request_id", "gigid", "actname")
            .join(act_ids(ds.act).select("actname", "actid"), "actname", "left")
@@ -78,7 +80,7 @@ def judge_cancellations(ds: Dataset, requests: DataFrame,
     left_after = (pairs.join(to_check, "request_id", "left_semi")
                   .filter(F.col("removed_at").isNull() | (F.col("removed_at") > r))
                   .join(ds.act.select("actid"), "actid", "left_semi"))
-    load = _load_at_request(ds, candidates, tickets_before)
+    load = _load_at_request(ds, candidates, tickets_before, totals)
     seq = sequence_slots(left_after, key="request_id", start="gigdate").join(
         load, "request_id", "left")
     broken = first_violation(flag_rules(seq, F.col("_overloaded")), key="request_id").select(
@@ -96,11 +98,12 @@ def judge_cancellations(ds: Dataset, requests: DataFrame,
 
 
 def _load_at_request(ds: Dataset, candidates: DataFrame,
-                     tickets_before: DataFrame | None) -> DataFrame:
+                     tickets_before: DataFrame | None, totals: DataFrame | None) -> DataFrame:
     """(request_id, _overloaded): tickets of the gig at the request > capacity."""
-    # Only the tickets of gigs named by requests are counted.
-    named = ds.ticket.join(candidates.select("gigid").distinct(), "gigid", "left_semi")
-    sold = ticket_totals(named).select("gigid", F.col("tickets_sold").alias("_sold"))
+    # Tickets are totalled first, so that a gig with many tickets stays spread over tasks.
+    totals = ticket_totals(ds.ticket) if totals is None else totals
+    sold = (totals.join(candidates.select("gigid").distinct(), "gigid", "left_semi")
+            .select("gigid", F.col("tickets_sold").alias("_sold")))
     load = (candidates.select("request_id", "gigid", "venueid")
             .join(ds.venue.select("venueid", "capacity"), "venueid", "left")
             .join(sold, "gigid", "left"))
@@ -150,7 +153,8 @@ def zero_costs(ticket: DataFrame, gigs: DataFrame) -> DataFrame:
 def refund_list(ticket: DataFrame, judged: DataFrame) -> DataFrame:
     """Per cancelling request, one row per distinct ticket of its gig."""
     cancelling = judged.filter(F.col("outcome").isin(*O.CANCELLING)).select("request_id", "gigid")
-    holders = distinct_tickets(ticket).select("gigid", "ticketid", "customeremail")
+    wanted = ticket.join(cancelling.select("gigid").distinct(), "gigid", "left_semi")
+    holders = distinct_tickets(wanted).select("gigid", "ticketid", "customeremail")
     return cancelling.join(holders, "gigid").select("request_id", "gigid", "ticketid",
                                                     "customeremail")
 

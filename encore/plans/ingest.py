@@ -62,7 +62,7 @@ def validate(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFra
         clean = judged.filter(~bad).select(*columns)
         quarantined = judged.filter(bad).select(
             F.lit(name).alias("table_name"), F.col("_reasons").alias("reasons"),
-            F.to_json(F.struct(*columns)).alias("row"))
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row"))
         stored = raw.agg(F.count(F.lit(1)).alias("rows_in"))
         distinct = rows.agg(F.count(F.lit(1)).alias("_distinct"))
         held = quarantined.agg(F.count(F.lit(1)).alias("rows_quarantined"))

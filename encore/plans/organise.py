@@ -85,6 +85,17 @@ def judge_proposals(ds: Dataset, proposals: DataFrame) -> tuple[DataFrame, DataF
     return judged.withColumn("outcome", outcome), slots
 
 
+def added_rows(ds: Dataset, accepted: DataFrame) -> Dataset:
+    """The gig, adult price and slots of each accepted proposal (with its ``gigid``), in
+    the tables they belong to."""
+    slots = listed_slots(accepted).join(accepted.select("request_id", "gigid"), "request_id")
+    return ds.replace(
+        gig=accepted.select("gigid", "venueid", "gigtitle", F.col("_gigdate").alias("gigdate"),
+                            F.lit(GOING_AHEAD).alias("gigstatus")),
+        gig_ticket=accepted.select("gigid", F.lit(ADULT).alias("pricetype"), F.col("adult_price").alias("cost")),
+        act_gig=slots.select("actid", "gigid", "actfee", "ontime", "duration"))
+
+
 def organise_gigs(ds: Dataset, proposals: DataFrame, keep: Keep = as_is) -> Organised:
     """Judge every proposal and add each accepted gig, its adult price and slots.
 
@@ -98,16 +109,11 @@ def organise_gigs(ds: Dataset, proposals: DataFrame, keep: Keep = as_is) -> Orga
     results = judged.select("request_id", "outcome",
                             F.when(is_accepted, F.col("gigid")).alias("gigid"))
     accepted = judged.filter(is_accepted)
-    new_gigs = accepted.select("gigid", "venueid", "gigtitle", F.col("_gigdate").alias("gigdate"),
-                               F.lit(GOING_AHEAD).alias("gigstatus"))
-    new_prices = accepted.select("gigid", F.lit(ADULT).alias("pricetype"),
-                                 F.col("adult_price").alias("cost"))
-    new_slots = slots.join(accepted.select("request_id", "gigid"), "request_id")
-    new_act_gig = new_slots.select("actid", "gigid", "actfee", "ontime", "duration")
+    new_slots = slots.join(accepted.select("request_id"), "request_id", "left_semi")
+    added = added_rows(ds, accepted)
     dataset = ds.replace(
-        gig=ds.gig.unionByName(new_gigs),
-        gig_ticket=ds.gig_ticket.unionByName(new_prices),
-        act_gig=ds.act_gig.unionByName(new_act_gig))
-    added = ds.replace(gig=new_gigs, gig_ticket=new_prices, act_gig=new_act_gig)
+        gig=ds.gig.unionByName(added.gig),
+        gig_ticket=ds.gig_ticket.unionByName(added.gig_ticket),
+        act_gig=ds.act_gig.unionByName(added.act_gig))
     return Organised(results, new_slots.select("request_id", "slot", "actid", "actfee", "ontime",
                                                "duration"), dataset, added)

@@ -24,7 +24,7 @@ def refund_tickets(ds: Dataset) -> tuple[DataFrame, DataFrame]:
     has those costs set to 0 and every other row unchanged.
     """
     cancelled = cancelled_gig_ids(ds.gig)
-    refunds = (distinct_tickets(ds.ticket).join(cancelled, "gigid", "left_semi")
+    refunds = (distinct_tickets(ds.ticket.join(cancelled, "gigid", "left_semi"))
                .filter(F.col("cost") != 0)
                .select("ticketid", "gigid", "customeremail", F.col("cost").alias("refunded")))
     return refunds, zero_costs(ds.ticket, cancelled)

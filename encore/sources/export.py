@@ -32,7 +32,7 @@ def sales_csv(ds: Dataset) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the lines, in line_no order, as one UTF-8 text file."""
-    lines.orderBy("line_no").select("line").coalesce(1).write.text(folder)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(folder)
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpointing(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable in this session."""
-    work_root(spark)
-
-
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it
     back: later plans start from the stored rows, which cuts the lineage and

@@ -9,8 +9,12 @@ outcome is the one from its latest delta.  Once every row has arrived, the
 outcomes equal the batch job over the whole table.
 
 Proposals do not depend on each other, so each proposal is judged once, in
-the batch where it first arrives, and its new gig id continues above every id
-handed out by earlier batches.
+the batch where it first arrives.
+
+A new ticket or gig has the largest id of its table at the start plus the
+request_id (a positive number) that adds it, so it keeps its id however often
+its request is judged.  The saved outcomes hold all that the requests change;
+:func:`current_tables` applies them to the tables of the start.
 
 All state lives in batch-keyed folders (see :mod:`encore.streaming.state`)
 and the stream's checkpoint, so a stopped query resumes where it left off and
@@ -19,35 +23,62 @@ a replayed batch rewrites the same folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
-from encore.functions.ranking import global_rank
+from encore.functions.expressions import ADULT
+from encore.operators.tickets import ticket_totals
 from encore.plans import booking, cancel, organise, replay
 from encore.plans import outcomes as O
-from encore.sources.storage import fresh_folder
-from encore.sources.tables import Dataset, load_dataset
-from encore.streaming.state import (latest, read_gigs_upto, read_upto, save, save_by_gig,
+from encore.sources.storage import fresh_folder, materialize
+from encore.sources.tables import Dataset, load_dataset, write_table
+from encore.streaming.state import (exists, latest, read_gigs_upto, read_upto, save, save_by_gig,
                                     table_stream)
 
-BOOKING_OUT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("gigid", T.LongType()),
-    T.StructField("outcome", T.StringType()), T.StructField("cost", T.IntegerType())])
-CANCEL_OUT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("gigid", T.LongType()),
-    T.StructField("outcome", T.StringType())])
-REFUND_OUT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("gigid", T.LongType()),
-    T.StructField("ticketid", T.LongType()), T.StructField("customeremail", T.StringType())])
-PROPOSAL_OUT = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType()),
-    T.StructField("gigid", T.LongType())])
-LOG_OUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("request_id", T.LongType()),
-    T.StructField("outcome", T.StringType())])
+def _fields(*names: str) -> T.StructType:
+    kinds = {"gigid": T.LongType(), "actid": T.LongType(), "ticketid": T.LongType(), "venueid": T.LongType(),
+             "request_id": T.LongType(), "cost": T.IntegerType(), "adult_price": T.IntegerType(),
+             "_gigdate": T.TimestampNTZType(), "slots": schemas.GIG_PROPOSAL["slots"].dataType}
+    return T.StructType([T.StructField(n, kinds.get(n, T.StringType())) for n in names])
+
+
+BOOKING_OUT = _fields("request_id", "gigid", "pricetype", "customername", "customeremail", "outcome", "cost")
+CANCEL_OUT = _fields("request_id", "gigid", "actid", "outcome")
+REFUND_OUT = _fields("request_id", "gigid", "ticketid", "customeremail")
+PROPOSAL_OUT = _fields("request_id", "outcome", "gigid", "venueid", "gigtitle", "_gigdate", "adult_price", "slots")
+
+
+def _ticket_totals(spark: SparkSession, ds: Dataset, state: str) -> DataFrame:
+    """Tickets sold per gig before the stream, saved when it first starts."""
+    path = f"{state}/totals"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        ticket_totals(ds.ticket).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _above(table: DataFrame, key: str) -> Column:
+    """An id for the row that a request adds to ``table``."""
+    top = table.agg(F.max(key)).first()[0] or 0
+    return F.col("request_id") + F.lit(top)
+
+
+def current_tables(spark: SparkSession, folder: str, state: str) -> Dataset:
+    """The tables of ``folder`` after all requests that the stream has judged so far."""
+    ds = load_dataset(spark, folder)
+    bookings = latest(read_upto(spark, state, "bookings", BOOKING_OUT), ["request_id"])
+    tickets = bookings.filter(F.col("outcome") == O.ACCEPTED).withColumn("ticketid", _above(ds.ticket, "ticketid"))
+    cancels = latest(read_upto(spark, state, "cancels", CANCEL_OUT), ["request_id"])
+    accepted = read_upto(spark, state, "proposals", PROPOSAL_OUT).filter(F.col("outcome") == O.ACCEPTED)
+    return replay.changed_tables(ds, organise.added_rows(ds, accepted), tickets, cancels)
+
+
+def _write_tables(spark: SparkSession, folder: str, state: str, *names: str) -> None:
+    tables = current_tables(spark, folder, state).tables()
+    for name in names:
+        write_table(tables[name], f"{state}/tables", name)
 
 
 def _seen_for_gigs(spark, state, name, batch_id, touched: DataFrame) -> DataFrame:
@@ -65,11 +96,13 @@ def _run(stream: DataFrame, handle, state: str, available_now: bool) -> Streamin
 # Bookings ---------------------------------------------------------------
 
 def booking_batch(spark: SparkSession, ds: Dataset, state: str):
+    totals = _ticket_totals(spark, ds, state)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         save_by_gig(batch, state, "arrived/booking_request", batch_id)
         touched = batch.select("gigid").distinct()
         seen = _seen_for_gigs(spark, state, "booking_request", batch_id, touched)
-        judged = booking.judge_bookings(ds, seen)
+        judged = booking.judge_bookings(ds, seen, totals=totals)
         save(judged.select(*BOOKING_OUT.fieldNames()), state, "bookings", batch_id)
     return handle
 
@@ -89,36 +122,34 @@ def booking_outcomes(spark: SparkSession, state: str) -> DataFrame:
     return current.select("request_id", "outcome", "cost")
 
 
-def booked_tickets(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    """The tickets the accepted requests add, numbered above existing ids."""
-    ds = load_dataset(spark, folder)
-    current = latest(read_upto(spark, state, "bookings", BOOKING_OUT), ["request_id"])
-    arrived = read_upto(spark, state, "arrived/booking_request",
-                        T.StructType(schemas.BOOKING_REQUEST.fields
-                                     + [T.StructField("gig_bucket", T.IntegerType())]))
-    accepted = (current.filter(F.col("outcome") == O.ACCEPTED)
-                .join(arrived.dropDuplicates(["request_id"])
-                      .select("request_id", "pricetype", "customername", "customeremail"),
-                      "request_id"))
-    return booking.new_ticket_rows(ds.ticket, accepted)
-
-
 def stream_book_tickets(spark: SparkSession, folder: str) -> DataFrame:
     state = fresh_folder(spark, "stream_book_tickets")
     start_bookings(spark, folder, state).awaitTermination()
+    _write_tables(spark, folder, state, "ticket")
     return booking_outcomes(spark, state)
 
 
 # Cancellations ----------------------------------------------------------
 
+def _save_cancels(spark: SparkSession, ds: Dataset, state: str, judged: DataFrame, batch_id: int) -> None:
+    """Save outcomes, and the refund lists that no earlier batch has sent."""
+    save(judged.select(*CANCEL_OUT.fieldNames()), state, "cancels", batch_id)
+    before = read_upto(spark, state, "cancels", CANCEL_OUT, batch_id)
+    cancelling = before.filter(F.col("outcome").isin(*O.CANCELLING))
+    sent = cancelling.filter(F.col("batch") < batch_id).select("request_id")
+    new = cancelling.filter(F.col("batch") == batch_id).join(sent, "request_id", "left_anti")
+    save(cancel.refund_list(ds.ticket, new), state, "refunds", batch_id)
+
+
 def cancel_batch(spark: SparkSession, ds: Dataset, state: str):
+    totals = _ticket_totals(spark, ds, state)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         save_by_gig(batch, state, "arrived/cancel_request", batch_id)
         touched = batch.select("gigid").distinct()
         seen = _seen_for_gigs(spark, state, "cancel_request", batch_id, touched)
-        judged, _ = cancel.judge_cancellations(ds, seen)
-        save(judged.select(*CANCEL_OUT.fieldNames()), state, "cancels", batch_id)
-        save(cancel.refund_list(ds.ticket, judged), state, "refunds", batch_id)
+        judged, _ = cancel.judge_cancellations(ds, seen, totals=totals)
+        _save_cancels(spark, ds, state, judged, batch_id)
     return handle
 
 
@@ -136,16 +167,15 @@ def cancel_outcomes(spark: SparkSession, state: str) -> DataFrame:
 
 
 def current_refunds(spark: SparkSession, state: str) -> DataFrame:
-    """Refund rows of each request from the batch that last judged it."""
-    judged = read_upto(spark, state, "cancels", CANCEL_OUT)
-    last = judged.groupBy("request_id").agg(F.max("batch").alias("batch"))
-    refunds = read_upto(spark, state, "refunds", REFUND_OUT)
-    return refunds.join(last, ["request_id", "batch"], "left_semi").drop("batch")
+    """Refund rows sent for requests that, as now judged, cancel their gig."""
+    cancelling = cancel_outcomes(spark, state).filter(F.col("outcome").isin(*O.CANCELLING))
+    return read_upto(spark, state, "refunds", REFUND_OUT).join(cancelling, "request_id", "left_semi").drop("batch")
 
 
 def stream_cancel_acts(spark: SparkSession, folder: str) -> DataFrame:
     state = fresh_folder(spark, "stream_cancel_acts")
     start_cancellations(spark, folder, state).awaitTermination()
+    _write_tables(spark, folder, state, "act_gig", "gig", "ticket")
     return cancel_outcomes(spark, state)
 
 
@@ -156,15 +186,9 @@ def _judge_new_proposals(spark, ds: Dataset, state: str, batch: DataFrame,
     earlier = read_upto(spark, state, name, PROPOSAL_OUT, batch_id - 1)
     fresh = batch.dropDuplicates(["request_id"]).join(earlier.select("request_id"),
                                                       "request_id", "left_anti")
-    judged, slots = organise.judge_proposals(ds, fresh)
-    top = (ds.gig.select("gigid").unionByName(earlier.select("gigid"))
-           .agg(F.coalesce(F.max("gigid"), F.lit(0)).alias("_top")))
-    ranked = global_rank(judged.filter(F.col("outcome") == O.ACCEPTED).select("request_id"),
-                         [F.col("request_id")], name="_n")
-    ids = ranked.crossJoin(F.broadcast(top)).select(
-        "request_id", (F.col("_top") + F.col("_n")).alias("gigid"))
-    save(judged.join(ids, "request_id", "left").select(*PROPOSAL_OUT.fieldNames()),
-         state, name, batch_id)
+    judged, _ = organise.judge_proposals(ds, fresh)
+    gigid = F.when(F.col("outcome") == O.ACCEPTED, _above(ds.gig, "gigid"))
+    save(judged.withColumn("gigid", gigid).select(*PROPOSAL_OUT.fieldNames()), state, name, batch_id)
 
 
 def proposal_batch(spark: SparkSession, ds: Dataset, state: str):
@@ -182,12 +206,13 @@ def start_proposals(spark: SparkSession, folder: str, state: str, source: str |
 
 
 def proposal_outcomes(spark: SparkSession, state: str) -> DataFrame:
-    return read_upto(spark, state, "proposals", PROPOSAL_OUT).drop("batch")
+    return read_upto(spark, state, "proposals", PROPOSAL_OUT).select("request_id", "outcome", "gigid")
 
 
 def stream_organise_gigs(spark: SparkSession, folder: str) -> DataFrame:
     state = fresh_folder(spark, "stream_organise_gigs")
     start_proposals(spark, folder, state).awaitTermination()
+    _write_tables(spark, folder, state, "gig", "gig_ticket", "act_gig")
     return proposal_outcomes(spark, state)
 
 
@@ -212,6 +237,7 @@ def _widen(df: DataFrame, name: str) -> DataFrame:
 
 
 def log_batch(spark: SparkSession, ds: Dataset, state: str):
+    totals = _ticket_totals(spark, ds, state)
     wide = T.StructType([T.StructField("kind", T.StringType())]
                         + [T.StructField(c, t) for c, t in LOG_COLUMNS.items()])
 
@@ -228,9 +254,9 @@ def log_batch(spark: SparkSession, ds: Dataset, state: str):
             *schemas.BOOKING_REQUEST.fieldNames())
         cancels = seen.filter(F.col("kind") == replay.CANCEL).select(
             *schemas.CANCEL_REQUEST.fieldNames())
-        none = spark.createDataFrame([], schemas.GIG_PROPOSAL)
-        result = replay.replay(ds, none, bookings, cancels)
-        save(result.outcomes.filter(F.col("kind") != replay.PROPOSAL), state, "log", batch_id)
+        booked, judged = replay.judge_changes(ds, bookings, cancels, materialize, totals)
+        save(booked.select(*BOOKING_OUT.fieldNames()), state, "bookings", batch_id)
+        save(judged.select(*CANCEL_OUT.fieldNames()), state, "cancels", batch_id)
     return handle
 
 
@@ -245,13 +271,38 @@ def start_request_log(spark: SparkSession, folder: str, state: str, source: str
 
 
 def log_outcomes(spark: SparkSession, state: str) -> DataFrame:
-    changes = latest(read_upto(spark, state, "log", LOG_OUT), ["request_id"])
-    proposals = proposal_outcomes(spark, state).select(
-        F.lit(replay.PROPOSAL).alias("kind"), "request_id", "outcome")
-    return changes.select("kind", "request_id", "outcome").unionByName(proposals)
+    kind = lambda df, name: df.select(F.lit(name).alias("kind"), "request_id", "outcome")
+    return (kind(booking_outcomes(spark, state), replay.BOOKING)
+            .unionByName(kind(cancel_outcomes(spark, state), replay.CANCEL))
+            .unionByName(kind(proposal_outcomes(spark, state), replay.PROPOSAL)))
 
 
 def stream_request_log(spark: SparkSession, folder: str) -> DataFrame:
     state = fresh_folder(spark, "stream_request_log")
     start_request_log(spark, folder, state).awaitTermination()
+    _write_tables(spark, folder, state, "gig", "gig_ticket", "act_gig", "ticket")
     return log_outcomes(spark, state)
+
+
+def gig_board(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    """Every gig's status, slots, lowest adult price, tickets and income as the request log
+    has left them so far.  Gigs added by proposals go by their request_id."""
+    tables = current_tables(spark, folder, state)
+    proposed = (read_upto(spark, state, "proposals", PROPOSAL_OUT).filter(F.col("outcome") == O.ACCEPTED)
+                .select("gigid", "request_id"))
+    slots = tables.act_gig.groupBy("gigid").agg(F.count(F.lit(1)).alias("slots"))
+    prices = (tables.gig_ticket.filter(F.col("pricetype") == ADULT)
+              .groupBy("gigid").agg(F.min("cost").alias("adult_price")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    return (tables.gig.join(proposed, "gigid", "left").join(slots, "gigid", "left").join(prices, "gigid", "left")
+            .join(ticket_totals(tables.ticket), "gigid", "left")
+            .select(F.when(F.col("request_id").isNull(), "existing").otherwise("proposed").alias("origin"),
+                    F.coalesce("request_id", "gigid").alias("id"), "gigstatus", count("slots").alias("slots"),
+                    "adult_price", count("tickets_sold").alias("tickets"), count("income").alias("income")))
+
+
+def live_gig_board(spark: SparkSession, folder: str) -> DataFrame:
+    state = fresh_folder(spark, "live_gig_board")
+    start_request_log(spark, folder, state).awaitTermination()
+    _write_tables(spark, folder, state, "gig", "gig_ticket", "act_gig", "ticket")
+    return gig_board(spark, folder, state)

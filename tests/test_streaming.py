@@ -6,7 +6,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from encore.plans import apply
+from pyspark.sql import functions as F
+
+from encore.plans import apply, booking, cancel, organise, replay
+from encore.sources.tables import load_dataset, load_requests
 from encore.streaming import audit as stream_audit
 from encore.streaming import requests
 from tests import brute
@@ -32,6 +35,20 @@ def _state():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def _assert_same_tables(got, want, start):
+    """Equal but for the ids of new tickets and gigs, which only have to be new and unique."""
+    tops = {"ticketid": start.ticket.agg(F.max("ticketid")).first()[0], "gigid": start.gig.agg(F.max("gigid")).first()[0]}
+    for name, table in got.tables().items():
+        def rows(df):
+            ids = [c for c in tops if c in df.columns]
+            return df.select(*(F.when(F.col(c) <= tops[c], F.col(c)).alias(c) if c in ids else c
+                               for c in want.tables()[name].columns)).collect()
+        assert_same_rows(rows(table), rows(want.tables()[name]), name)
+    new = got.ticket.filter(F.col("ticketid") > tops["ticketid"])
+    assert new.count() == new.select("ticketid").distinct().count()
+    assert got.gig.count() == got.gig.select("gigid").distinct().count()
+
+
 def test_stream_bookings_equal_batch_after_restart(spark):
     folder = data_dir("odd")
     source = _state()
@@ -46,9 +63,9 @@ def test_stream_bookings_equal_batch_after_restart(spark):
     got = {r.request_id: (r.outcome, r.cost)
            for r in requests.booking_outcomes(spark, state).collect()}
     assert got == brute.bookings(folder)
-    tickets = requests.booked_tickets(spark, folder, state).collect()
-    assert len(tickets) == sum(1 for o, _ in got.values() if o == "ACCEPTED")
-    assert len({t.ticketid for t in tickets}) == len(tickets)
+    ds = load_dataset(spark, folder)
+    result = booking.book_tickets(ds, load_requests(spark, folder, "booking_request"))
+    _assert_same_tables(requests.current_tables(spark, folder, state), result.dataset, ds)
 
 
 def test_stream_cancellations_equal_batch(spark):
@@ -63,6 +80,11 @@ def test_stream_cancellations_equal_batch(spark):
     assert got == expected
     assert_same_rows(requests.current_refunds(spark, state).collect(),
                      apply.cancellation_refunds(spark, folder).collect(), "refunds")
+    sent = requests.read_upto(spark, state, "refunds", requests.REFUND_OUT)
+    assert sent.count() == sent.select("request_id", "ticketid").distinct().count()
+    ds = load_dataset(spark, folder)
+    result = cancel.cancel_acts(ds, load_requests(spark, folder, "cancel_request"))
+    _assert_same_tables(requests.current_tables(spark, folder, state), result.dataset, ds)
 
 
 def test_stream_proposals_add_each_gig_once(spark):
@@ -81,6 +103,9 @@ def test_stream_proposals_add_each_gig_once(spark):
     assert {r.request_id: r.outcome for r in rows} == brute.proposals(folder)
     ids = [r.gigid for r in rows if r.gigid is not None]
     assert len(ids) == len(set(ids))
+    ds = load_dataset(spark, folder)
+    result = organise.organise_gigs(ds, load_requests(spark, folder, "gig_proposal"))
+    _assert_same_tables(requests.current_tables(spark, folder, state), result.dataset, ds)
 
 
 def test_stream_request_log_equals_replay(spark):
@@ -95,6 +120,16 @@ def test_stream_request_log_equals_replay(spark):
            for r in requests.log_outcomes(spark, state).collect()}
     expected, _ = brute.replay(folder)
     assert got == expected
+    ds = load_dataset(spark, folder)
+    result = replay.replay(ds, *(load_requests(spark, folder, name) for name in (
+        "gig_proposal", "booking_request", "cancel_request")))
+    tables = requests.current_tables(spark, folder, state)
+    _assert_same_tables(tables, result.dataset, ds)
+    board = requests.gig_board(spark, folder, state).agg(
+        F.count("*"), F.sum("slots"), F.sum("tickets"), F.sum("income")).first()
+    assert board[0] == tables.gig.count() and board[1] == tables.act_gig.join(tables.gig, "gigid", "left_semi").count()
+    tickets = tables.ticket.join(tables.gig, "gigid", "left_semi").dropDuplicates(["ticketid"])
+    assert tuple(board[2:]) == tuple(tickets.agg(F.count("*"), F.sum("cost")).first())
 
 
 def test_stream_audit_equals_batch_audit(spark):
