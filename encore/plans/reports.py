@@ -1,16 +1,17 @@
 """Report jobs: each reads the tables from a folder and returns one report.
 
 Every function takes ``(spark, folder)`` where ``folder`` holds one Parquet
-file per table, and returns a lazy DataFrame.
+file per table, and returns a DataFrame.  Most are lazy; those
+that number rows or write tables run jobs when called.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import audience, constraints, finance, lookups, schedule
-from encore.sources.storage import materialize
-from encore.sources.tables import load_dataset
+from encore.operators import audience, constraints, customers, finance, lookups, schedule
+from encore.sources.storage import fresh_folder, materialize
+from encore.sources.tables import load_dataset, write_table
 
 
 def _ds(spark, folder):
@@ -147,3 +148,32 @@ def check_column_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_key_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.check_key_constraints(_ds(spark, folder))
+
+
+# Customers
+def gig_profit_by_venue(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.gig_profit_by_venue(_ds(spark, folder))
+
+
+def customer_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_loyalty(_ds(spark, folder))
+
+
+def reconcile_ticket_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.reconcile_ticket_prices(_ds(spark, folder))
+
+
+def assign_seats(spark: SparkSession, folder: str) -> DataFrame:
+    """Also writes the ticket table with its seats to a fresh folder."""
+    ds, out = _ds(spark, folder), fresh_folder(spark, "assign_seats")
+    seats = materialize(customers.assign_seats(ds), "seats")
+    write_table(ds.ticket.join(seats.select("ticketid", "seatnumber"), "ticketid"), out, "ticket")
+    return seats
+
+
+def customer_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Also writes the customer table, and tickets that refer to it, to a fresh folder."""
+    ds, out = _ds(spark, folder), fresh_folder(spark, "customer_registry")
+    registry = spark.read.parquet(write_table(customers.customer_registry(ds.ticket), out, "customer"))
+    write_table(customers.with_customer_ids(ds.ticket, registry), out, "ticket")
+    return registry

@@ -3,7 +3,7 @@ as DuckDB running that statement over the same files."""
 
 import pytest
 
-from encore.operators import audience_sql, checks_sql, finance_sql, schedule_sql
+from encore.operators import audience_sql, checks_sql, customers_sql, finance_sql, schedule_sql
 from encore.plans import reports
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -36,6 +36,11 @@ CASES = {
     "act_headline_years": audience_sql.ACT_HEADLINE_YEARS,
     "customer_act_years": audience_sql.CUSTOMER_ACT_YEARS,
     "regular_customers": audience_sql.REGULAR_CUSTOMERS,
+    "gig_profit_by_venue": customers_sql.GIG_PROFIT_BY_VENUE,
+    "customer_loyalty": customers_sql.CUSTOMER_LOYALTY,
+    "reconcile_ticket_prices": customers_sql.RECONCILE_TICKET_PRICES,
+    "assign_seats": customers_sql.ASSIGN_SEATS,
+    "customer_registry": customers_sql.CUSTOMER_REGISTRY,
     "resolve_names": checks_sql.RESOLVE_NAMES,
     "check_column_constraints": checks_sql.CHECK_COLUMN_CONSTRAINTS,
     "check_key_constraints": checks_sql.CHECK_KEY_CONSTRAINTS,
