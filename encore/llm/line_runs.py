@@ -80,7 +80,8 @@ def strip_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: in
     for batch in range(batches):
         mine = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch
         runs = runs.add(lines.filter(mine))
-    repeated = runs.repeated(spark, min_documents).withColumnRenamed("line", "seen")
+    # Stored, so that a line of very many documents can be split over tasks in the join.
+    repeated = materialize(runs.repeated(spark, min_documents).withColumnRenamed("line", "seen"), "repeated")
     elsewhere = (F.col("line") == F.col("seen")) & ~F.col("doc_id").eqNullSafe(F.col("keeper"))
     kept = (lines.join(repeated, elsewhere, "left_anti")
             .groupBy(F.col("doc_id").alias("kept_id")).agg(F.collect_set("line").alias("kept_lines")))
