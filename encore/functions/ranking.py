@@ -10,7 +10,7 @@ split the work instead:
   partition count.
 * :func:`preceding_count` counts, for each row, the flagged rows of its group
   that come before it, splitting each group into chunks of the ordering key so
-  that no task holds more than about ``rows_per_chunk`` rows of one group.
+  that no task holds all rows of a hot group.
 """
 
 from __future__ import annotations
@@ -51,26 +51,21 @@ def global_rank(df: DataFrame, order: list[Column | str], name: str = "rank",
 
 
 def preceding_count(df: DataFrame, group: str, order: str, flag: str, name: str,
-                    rows_per_chunk: int = 1 << 18) -> DataFrame:
+                    chunks: int | None = None) -> DataFrame:
     """Add ``name`` = number of rows of the same ``group`` with a smaller
     ``order`` value whose integer ``flag`` is 1 (a running count, current row
-    excluded).  ``order`` must be a unique 64-bit integer within a group.
+    excluded).  ``order`` must be unique within a group; rows without a group
+    or an order are left out.
 
-    The ordering key range is cut into equal-width chunks sized from a
-    one-row aggregate, so a hot group is spread over many tasks: per-chunk
-    counts are summed over earlier chunks, then each chunk is numbered on its
-    own.  The chunk width affects only balance, never the answer.
+    Range partitioning cuts the rows into ``chunks`` of about equal row counts
+    (as many as there are shuffle partitions), so a hot group is spread over
+    many tasks: per-chunk counts are summed over earlier chunks, then each chunk
+    is numbered on its own.  Where the cuts fall affects only balance, never the
+    answer; they are stored, so that all steps see the same ones.
     """
-    stats = df.agg(F.min(order).alias("_pc_lo"), F.max(order).alias("_pc_hi"),
-                   F.count(F.lit(1)).alias("_pc_rows"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_pc_rows") / F.lit(rows_per_chunk)))
-    span = F.col("_pc_hi").cast("decimal(38,0)") - F.col("_pc_lo").cast("decimal(38,0)") + 1
-    width = F.greatest(F.lit(1), F.call_function("div", span + chunks - 1, chunks))
-    bounds = stats.select("_pc_lo", width.cast("decimal(38,0)").alias("_pc_width"))
-    chunked = (df.crossJoin(F.broadcast(bounds))  # exactly one row
-               .withColumn("_pc_chunk", F.call_function(
-                   "div", F.col(order).cast("decimal(38,0)") - F.col("_pc_lo"), F.col("_pc_width")))
-               .drop("_pc_lo", "_pc_width"))
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = materialize(df.dropna(subset=[group, order]).repartitionByRange(n, order)
+                          .withColumn("_pc_chunk", F.spark_partition_id()), "chunks")
     per_chunk = chunked.groupBy(group, "_pc_chunk").agg(F.sum(flag).alias("_pc_n"))
     earlier = Window.partitionBy(group).orderBy("_pc_chunk").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -138,27 +138,21 @@ def customer_act_years(ds: Dataset) -> DataFrame:
         F.sum("tickets").cast("long").alias("tickets"))
 
 
-def regular_customers(ds: Dataset, keep=None) -> DataFrame:
+def regular_customers(ds: Dataset) -> DataFrame:
     """Customers holding a ticket in every year an act headlined a live gig.
 
     Relational division by equal counts: a customer's distinct years for the
     act equal the act's number of headline years.  Acts with years but no
-    regular get one '[None]' row with 0 tickets.  The per-customer table is
-    read twice (regulars, and acts without any); ``keep`` may materialise it
-    once, e.g. with ``DataFrame.checkpoint``.
+    regular get one '[None]' row with 0 tickets: in the outer join they meet
+    no customer, so the per-customer table is read once.
     """
     act_years = _headline_names(ds).groupBy("actname").agg(
         F.count_distinct("year").alias("_act_years"))
-    held = customer_act_years(ds)
-    if keep is not None:
-        held = keep(held)
-    regulars = (held.join(act_years, "actname")
-                .filter(F.col("years") == F.col("_act_years"))
-                .select("actname", "customername", "customeremail", "tickets"))
-    without = act_years.join(regulars, "actname", "left_anti").select(
-        "actname", F.lit(NO_REGULAR).alias("customername"),
-        F.lit(None).cast("string").alias("customeremail"), F.lit(0).cast("long").alias("tickets"))
-    return (regulars.unionByName(without)
+    held = customer_act_years(ds).withColumnRenamed("actname", "_act")
+    every_year = (F.col("actname") == F.col("_act")) & (F.col("_act_years") == F.col("years"))
+    return (act_years.join(held, every_year, "left")
+            .select("actname", F.coalesce("customername", F.lit(NO_REGULAR)).alias("customername"),
+                    "customeremail", F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"))
             .orderBy(F.col("actname"), F.col("tickets").desc(), F.col("customername"),
                      F.col("customeremail")))
 

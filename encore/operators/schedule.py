@@ -92,10 +92,11 @@ def first_violation(flags: DataFrame, key="gigid", rules: int = 5) -> DataFrame:
                            F.element_at(rule_names, F.col("_first._rule_no"))).alias("rule")))
 
 
-def gig_occupancy(ds: Dataset) -> DataFrame:
-    """Capacity, distinct tickets sold and free seats of every gig."""
+def gig_occupancy(ds: Dataset, totals: DataFrame | None = None) -> DataFrame:
+    """Capacity, distinct tickets sold and free seats of every gig.  ``totals``
+    may hold ``gigid`` and ``tickets_sold`` if they are known."""
     capacity = ds.venue.select("venueid", "capacity")
-    sold = ticket_totals(ds.ticket).select("gigid", "tickets_sold")
+    sold = (ticket_totals(ds.ticket) if totals is None else totals).select("gigid", "tickets_sold")
     return (ds.gig.select("gigid", "venueid")
             .join(capacity, "venueid", "left")
             .join(sold, "gigid", "left")
@@ -112,8 +113,8 @@ def _gig_slots(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
             .join(gig.select("gigid", "gigdate"), "gigid"))
 
 
-def _overloaded(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
-    occ = gig_occupancy(ds)
+def _overloaded(ds: Dataset, gigs: DataFrame | None, totals: DataFrame | None) -> DataFrame:
+    occ = gig_occupancy(ds, totals)
     if gigs is not None:
         occ = occ.join(gigs.select("gigid").distinct(), "gigid", "left_semi")
     return occ.select("gigid", F.coalesce(F.col("tickets_sold") > F.col("capacity"), F.lit(False))
@@ -126,11 +127,12 @@ def slot_sequence(ds: Dataset) -> DataFrame:
     return seq.select("gigid", "position", "actid", "ontime", "duration", "previous", "next")
 
 
-def rule_flags_for(ds: Dataset, gigs: DataFrame, only_these: bool = False) -> DataFrame:
+def rule_flags_for(ds: Dataset, gigs: DataFrame, only_these: bool = False,
+                   totals: DataFrame | None = None) -> DataFrame:
     """Sequenced and flagged slots of the given gigs; with ``only_these`` the
     tickets are counted for those gigs only."""
     seq = sequence_slots(_gig_slots(ds, gigs))
-    with_load = seq.join(_overloaded(ds, gigs if only_these else None), "gigid", "left")
+    with_load = seq.join(_overloaded(ds, gigs if only_these else None, totals), "gigid", "left")
     return flag_rules(with_load, F.col("overloaded"))
 
 
@@ -145,12 +147,13 @@ def gig_first_violation(ds: Dataset) -> DataFrame:
     return first.select("gigid", F.col("rule").isNotNull().alias("violates"), "rule")
 
 
-def audit(ds: Dataset, gigs: DataFrame | None = None) -> DataFrame:
-    """(gigid, rule) for live gigs (optionally only ``gigs``) that break a rule."""
+def audit(ds: Dataset, gigs: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
+    """(gigid, rule) for live gigs (optionally only ``gigs``) that break a rule;
+    ``totals`` as in :func:`gig_occupancy`."""
     live = ds.gig.filter(is_live())
     if gigs is not None:
         live = live.join(gigs.select("gigid"), "gigid", "left_semi")
-    first = first_violation(rule_flags_for(ds, live, only_these=gigs is not None))
+    first = first_violation(rule_flags_for(ds, live, only_these=gigs is not None, totals=totals))
     return first.filter(F.col("rule").isNotNull()).select("gigid", "rule")
 
 

@@ -1,8 +1,9 @@
 """One nightly run: read the six tables once and write five reports.
 
-The tables are read once with their declared schemas and persisted (memory,
-spilling to disk) for the duration of the run; the break-even, sales,
-regulars, feasibility and audit reports are each written as their own table.
+The ticket table, by far the largest, is scanned once: its copies are dropped
+and the columns that reports need are stored.  The break-even, sales, regulars,
+feasibility and audit reports are built from that copy, each written as its
+own table.
 
 Run from the command line::
 
@@ -13,10 +14,11 @@ from __future__ import annotations
 
 import sys
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import audience, finance, schedule
+from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import load_dataset, table_path, write_table
 
 REPORTS = {
@@ -31,21 +33,18 @@ REPORTS = {
 def run_nightly(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write every report under ``target``; returns (report_name, rows)."""
     ds = load_dataset(spark, source)
-    held = ds.replace(**{n: df.persist(StorageLevel.MEMORY_AND_DISK)
-                         for n, df in ds.tables().items()})
+    # Null customer fields are a group of their own, so gig totals stay whole.
+    sold = ds.ticket.groupBy("gigid", "ticketid", "customername", "customeremail").agg(
+        F.max("cost").alias("cost"))
+    ds = ds.replace(ticket=materialize(sold, "sold-tickets"))
     counts = []
-    try:
-        for name, build in REPORTS.items():
-            write_table(build(held), target, name)
-            counts.append((name, spark.read.parquet(table_path(target, name)).count()))
-    finally:
-        for df in held.tables().values():
-            df.unpersist()
+    for name, build in REPORTS.items():
+        write_table(build(ds), target, name)
+        counts.append((name, spark.read.parquet(table_path(target, name)).count()))
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 
 
 def nightly_reports(spark: SparkSession, folder: str) -> DataFrame:
-    from encore.sources.storage import fresh_folder
     return run_nightly(spark, folder, fresh_folder(spark, "nightly_reports"))
 
 

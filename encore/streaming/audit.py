@@ -1,11 +1,12 @@
 """Keep every gig's rule verdict current as slots and tickets arrive.
 
 The slot and ticket streams are merged into one tagged stream.  Each
-micro-batch stores its rows and re-audits only the gigs it touches, against
-every slot and ticket seen so far.  It saves one verdict per touched gig --
-the first rule broken, or null when the gig now passes -- so a later batch
-replaces or clears an earlier verdict.  The current verdicts are the latest
-per gig with a rule.
+micro-batch stores its slots and, per gig, the number of its new tickets, and
+re-audits only the gigs it touches.  Repeated tickets are dropped by the
+stream's own state, so tickets of earlier batches are never read again.  A
+batch saves one verdict per touched gig -- the first rule broken, or null when
+the gig now passes -- so a later batch replaces or clears an earlier verdict.
+The current verdicts are the latest per gig with a rule.
 """
 
 from __future__ import annotations
@@ -19,21 +20,20 @@ from encore import schemas
 from encore.operators.schedule import audit
 from encore.sources.storage import fresh_folder
 from encore.sources.tables import Dataset, load_dataset
-from encore.streaming.state import (latest, read_gigs_upto, read_upto, save, save_by_gig,
+from encore.streaming.state import (BATCH, latest, read_gigs_upto, read_upto, save, save_by_gig,
                                     table_stream)
 
 SLOT, TICKET = "slot", "ticket"
-WIDE = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + [f for f in schemas.ACT_GIG.fields]
-    + [f for f in schemas.TICKET.fields if f.name not in ("gigid",)])
+# A slot, or the tickets of a gig (other columns null), and how many rows arrived of it.
+ARRIVED = T.StructType([T.StructField("kind", T.StringType()), *schemas.ACT_GIG.fields,
+                        T.StructField("rows", T.LongType())])
 VERDICT = T.StructType([T.StructField("gigid", T.LongType()),
                         T.StructField("rule", T.StringType())])
 
 
 def _widen(df: DataFrame, kind: str) -> DataFrame:
     cols = [F.lit(kind).alias("kind")]
-    for f in WIDE.fields[1:]:
+    for f in schemas.ACT_GIG.fields:
         cols.append(F.col(f.name) if f.name in df.columns else
                     F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -41,13 +41,17 @@ def _widen(df: DataFrame, kind: str) -> DataFrame:
 
 def audit_batch(spark: SparkSession, ds: Dataset, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        save_by_gig(batch, state, "arrived", batch_id)
-        touched = batch.select("gigid").distinct()
-        seen = read_gigs_upto(spark, state, "arrived", WIDE, batch_id, touched)
-        slots = seen.filter(F.col("kind") == SLOT).select(*schemas.ACT_GIG.fieldNames())
-        tickets = seen.filter(F.col("kind") == TICKET).select(*schemas.TICKET.fieldNames())
-        now = ds.replace(act_gig=slots, ticket=tickets)
-        verdicts = touched.join(audit(now, touched), "gigid", "left")
+        save_by_gig(batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("rows")),
+                    state, "arrived", batch_id)
+        touched = (read_upto(spark, state, "arrived", ARRIVED, batch_id)
+                   .filter(F.col(BATCH) == batch_id).select("gigid").distinct())
+        seen = read_gigs_upto(spark, state, "arrived", ARRIVED, batch_id, touched)
+        slots = (seen.filter(F.col("kind") == SLOT)
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+                 .select(*schemas.ACT_GIG.fieldNames()))
+        sold = (seen.filter(F.col("kind") == TICKET).groupBy("gigid")
+                .agg(F.sum("rows").alias("tickets_sold")))
+        verdicts = touched.join(audit(ds.replace(act_gig=slots), touched, sold), "gigid", "left")
         save(verdicts.select("gigid", "rule"), state, "verdicts", batch_id)
     return handle
 
@@ -58,8 +62,8 @@ def start_audit(spark: SparkSession, folder: str, state: str, source: str | None
     """Audit gigs as ``act_gig`` and ``ticket`` arrive from ``source``; gigs,
     acts and venues come from ``folder``."""
     slots = _widen(table_stream(spark, source or folder, "act_gig", max_files_per_trigger), SLOT)
-    tickets = _widen(table_stream(spark, source or folder, "ticket", max_files_per_trigger),
-                     TICKET)
+    tickets = table_stream(spark, source or folder, "ticket", max_files_per_trigger)
+    tickets = _widen(tickets.dropDuplicates(["gigid", "ticketid"]).select("gigid"), TICKET)
     writer = (slots.unionByName(tickets).writeStream
               .foreachBatch(audit_batch(spark, load_dataset(spark, folder), state))
               .option("checkpointLocation", f"{state}/checkpoint"))

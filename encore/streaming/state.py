@@ -63,8 +63,9 @@ def gig_bucket(column: str = "gigid"):
 
 def save_by_gig(df: DataFrame, state: str, name: str, batch_id: int) -> None:
     """Save a batch split into gig-hash folders, so that later reads of a few
-    gigs only open the folders of their buckets."""
-    (df.withColumn(BUCKET, gig_bucket()).write.mode("overwrite").partitionBy(BUCKET)
+    gigs only open the folders of their buckets.  Rebalancing gathers a bucket
+    in few files, yet splits one that is large."""
+    (df.withColumn(BUCKET, gig_bucket()).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
      .parquet(f"{state}/{name}/{BATCH}={batch_id}"))
 
 

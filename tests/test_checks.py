@@ -6,11 +6,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.operators import audience
 from encore.plans import ingest, reports
 from encore.sources.tables import load_dataset
 from tests import golden
-from tests.helpers import data_dir, duck
+from tests.helpers import assert_same_rows, data_dir, duck
 
 
 def test_ingest_quarantines_planted_rows(spark):
@@ -75,14 +76,44 @@ def test_filters_reach_the_scan(spark):
 
 
 def test_hot_gig_bookings_are_split(spark):
-    # One gig takes every request: the running count must still be exact.
+    # One gig takes every request, one of them with a far-off id: the running count must be
+    # exact, and no chunk may hold most of the rows.
     from encore.functions.ranking import preceding_count
-    rows = spark.range(0, 5000).select(F.lit(1).alias("gigid"), (F.col("id") * 7).alias("rid"),
+    rid = F.when(F.col("id") == 4999, F.lit(1 << 60)).otherwise(F.col("id") * 7)
+    rows = spark.range(0, 5000).select(F.lit(1).alias("gigid"), rid.alias("rid"),
                                        (F.col("id") % 3 != 0).cast("int").alias("ok"))
-    out = preceding_count(rows, "gigid", "rid", "ok", "before", rows_per_chunk=300)
+    out = preceding_count(rows, "gigid", "rid", "ok", "before", chunks=10)
     got = {r.rid: r.before for r in out.collect()}
     running, expected = 0, {}
     for i in range(5000):
-        expected[i * 7] = running
+        expected[1 << 60 if i == 4999 else i * 7] = running
         running += 1 if i % 3 != 0 else 0
     assert got == expected
+    chunks = [path for path in out.inputFiles() if "/chunks-" in path]
+    assert max(spark.read.parquet(path).count() for path in set(chunks)) < 1500
+
+
+def test_nightly_reports_equal_their_own_queries(spark):
+    from encore.plans import nightly
+    from encore.sources.storage import fresh_folder
+    folder, target = data_dir("odd"), fresh_folder(spark, "nightly-test")
+    counts = {r.report_name: r.rows for r in nightly.run_nightly(spark, folder, target).collect()}
+    assert set(counts) == set(nightly.REPORTS)
+    for name in nightly.REPORTS:
+        own = getattr(reports, name)(spark, folder).collect()
+        assert counts[name] == len(own) > 0
+        assert_same_rows(spark.read.parquet(f"{target}/{name}.parquet").collect(), own, name)
+
+
+def test_ingest_judges_rows_and_keeps_their_nulls(spark):
+    from encore.plans.ingest import _quarantined, _summary, judge
+    # Made-up rows: a copy, two acts with one id, and an act without a name.
+    act = spark.createDataFrame(
+        [(1, "A", "pop", 2, 10), (1, "A", "pop", 2, 10), (2, "B", "pop", 2, 10), (2, "C", "pop", 2, 10),
+         (3, None, "pop", 2, 10)], schemas.ACT)
+    judged = judge("act", {"act": act})
+    assert {(r.actid, r.actname): (r._copies, r._reasons) for r in judged.collect()} == {
+        (1, "A"): (2, []), (2, "B"): (1, ["actid:duplicate_key"]), (2, "C"): (1, ["actid:duplicate_key"]),
+        (3, None): (1, ["actname:not_null"])}
+    assert tuple(_summary("act", judged).first()) == ("act", 5, 1, 3, 1)
+    assert any('"actname":null' in r.row for r in _quarantined("act", judged, act.columns).collect())
