@@ -31,7 +31,7 @@ def cyclic_schedules(sources: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def mix(docs: DataFrame, schedules: DataFrame, total: float = 1.5, most: float = 2.0) -> DataFrame:
-    """When and how often each document is read: ``doc_id``, ``source``, ``size``,
+    """When and how often each document is read: ``doc_id``, ``source``, ``text_hash``, ``size``,
     ``source_size``, ``target``, ``times``, ``taken`` (``times * size``) and ``positions``,
     the times in (0, 1] at which its copies are due.
 
@@ -46,7 +46,8 @@ def mix(docs: DataFrame, schedules: DataFrame, total: float = 1.5, most: float =
     """
     order = F.xxhash64(F.lit("mix"), "doc_id", "text_hash")
     sized = materialize(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), 
+                    F.xxhash64("text").alias("text_hash"))
         .withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(_SLICES))), "sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,18 +69,22 @@ def mix(docs: DataFrame, schedules: DataFrame, total: float = 1.5, most: float =
     due = F.when((F.col("size") == 0) & (F.col("target") > 0), F.slice(copies, 1, 1)).otherwise(due)
     return (placed.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("due", due)
-            .select("doc_id", "source", "size", "source_size", "target", F.size("due").cast("long").alias("times"),
+            .select("doc_id", "source", "text_hash", "size", "source_size", "target", F.size("due").cast("long").alias("times"),
                     (F.size("due") * F.col("size")).cast("long").alias("taken"),
                     F.transform("due", lambda x: _time(x / F.greatest("target", F.lit(1.0)))).alias("positions")))
 
 
 def in_training_order(docs: DataFrame, schedules: DataFrame, total: float = 1.5, most: float = 2.0) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix` takes it, sorted by the time at
-    which it is due.  Rows that share a doc_id, or have none, must be made distinct first."""
-    plan = mix(docs, schedules, total, most).select(
-        F.col("doc_id").alias("due_id"), F.explode("positions").alias("due_at"))
-    own = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
-    return (own.join(plan, F.col("doc_id").eqNullSafe(F.col("due_id"))).select("row", "due_at", "due_id")
+    which it is due.  Rows with the same doc_id, source and text are each taken at the times of
+    that of them which is taken most often."""
+    plan = (mix(docs, schedules, total, most)
+            .groupBy(F.col("doc_id").alias("due_id"), F.col("source").alias("due_source"), F.col("text_hash").alias("due_hash"))
+            .agg(F.max(F.struct("times", "positions"))["positions"].alias("positions")))
+    own = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in
+            (("doc_id", "due_id"), ("text_hash", "due_hash"), ("source", "due_source"))]
+    return (own.join(plan, same).select("row", F.explode("positions").alias("due_at"), "due_id")
             .repartitionByRange("due_at", "due_id").sortWithinPartitions("due_at", "due_id").select("row.*"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore.sources.storage import materialize
 
 SLOTS = 4096
+_PARTS = 16  # of each slot, numbered apart, as one may hold very many small rows
 
 
 @dataclass(frozen=True)
@@ -98,11 +99,12 @@ def slot_sizes(rows: DataFrame, slots: int = SLOTS) -> list[int]:
 def place(rows: DataFrame, slot_map: SlotMap) -> DataFrame:
     """``rows`` with their ``shard`` and ``slot``, their place in it, counted from 0."""
     shard_of = slot_map.frame(rows.sparkSession)
-    counts = rows.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("rows"))
-    earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (shard_of.join(counts, "virtual_slot", "left")
-              .select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
-    inside = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)))
+    counts = rows.groupBy("virtual_slot", "part").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (shard_of.join(counts, "virtual_slot")
+              .select("virtual_slot", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
+    inside = Window.partitionBy("virtual_slot", "part").orderBy("doc_id", "text_crc32", "size")
     return (rows.withColumn("place", F.row_number().over(inside) - 1)
-            .join(F.broadcast(starts), "virtual_slot")  # one row per slot
-            .withColumn("slot", F.col("start") + F.col("place")).drop("start", "place"))
+            .join(F.broadcast(starts), ["virtual_slot", "part"])  # one row per part of a slot
+            .withColumn("slot", F.col("start") + F.col("place")).drop("start", "place", "part"))

@@ -114,6 +114,12 @@ def test_sources_come_near_their_targets_and_copies_are_spread_by_weight(spark,
     assert all(r.taken <= 2 * r["size"] for r in rows)
     assert curriculum.in_training_order(docs, schedules).count() == sum(r.times for r in rows)
     assert curriculum.mix(none, schedules).count() == 0
+    # Repeated rows and rows without a doc_id are read as often as the limit allows, not once for each pair of them.
+    odd = spark.createDataFrame([(1, "a b", "s")] * 3 + [(None, f"{i} b", None) for i in range(4)],
+                                "doc_id long, text string, source string")
+    level = spark.createDataFrame([("s", 1.0, 1.0), (None, 1.0, 1.0)], "source string, until double, weight double")
+    read = Counter(tuple(r) for r in curriculum.in_training_order(odd, level, total=2.0).collect())
+    assert read == {(1, "a b", "s"): 6, **{(None, f"{i} b", None): 2 for i in range(4)}}
 
     # A source that only counts in the second half is not read before it.
     late = spark.createDataFrame([("a", 0.5, 0.0), ("a", 1.0, 1.0), ("b", 1.0, 1.0)],
