@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import audience, constraints, customers, finance, lookups, schedule
+from encore.operators import audience, constraints, customers, finance, lookups, schedule, timetables
 from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import load_dataset, write_table
 
@@ -19,6 +19,18 @@ def _ds(spark, folder):
 
 
 # Schedule
+def repair_timetables(spark: SparkSession, folder: str) -> DataFrame:
+    """Also writes the slot table with the new start times to a fresh folder."""
+    ds, out = _ds(spark, folder), fresh_folder(spark, "repair_timetables")
+    repaired = materialize(timetables.repair_timetables(ds), "new-times")
+    write_table(timetables.with_new_times(ds, repaired), out, "act_gig")
+    return repaired.drop("actfee", "duration")
+
+
+def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return timetables.double_bookings(_ds(spark, folder))
+
+
 def gig_timetable(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.gig_timetable(_ds(spark, folder))
 

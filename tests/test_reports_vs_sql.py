@@ -3,7 +3,7 @@ as DuckDB running that statement over the same files."""
 
 import pytest
 
-from encore.operators import audience_sql, checks_sql, customers_sql, finance_sql, schedule_sql
+from encore.operators import audience_sql, checks_sql, customers_sql, finance_sql, schedule_sql, timetables_sql
 from encore.plans import reports
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -41,6 +41,8 @@ CASES = {
     "reconcile_ticket_prices": customers_sql.RECONCILE_TICKET_PRICES,
     "assign_seats": customers_sql.ASSIGN_SEATS,
     "customer_registry": customers_sql.CUSTOMER_REGISTRY,
+    "repair_timetables": timetables_sql.REPAIR_TIMETABLES,
+    "double_bookings": timetables_sql.DOUBLE_BOOKINGS,
     "resolve_names": checks_sql.RESOLVE_NAMES,
     "check_column_constraints": checks_sql.CHECK_COLUMN_CONSTRAINTS,
     "check_key_constraints": checks_sql.CHECK_KEY_CONSTRAINTS,
