@@ -1,7 +1,7 @@
 """From raw documents to piece ids for training, in five stored stages.
 
 Each stage takes the documents that the one before has kept and returns documents with the
-same columns; the last returns their piece ids in training order.
+same columns; the last returns their piece ids and their position in training order.
 """
 
 from __future__ import annotations
@@ -39,8 +39,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source`` and ``piece_ids`` of each document."""
-    return docs.select("doc_id", "source", pieces.piece_ids(F.col("text")).alias("piece_ids"))
+    """``doc_id``, ``source``, ``piece_ids`` and ``position`` of each stored document.
+
+    Sorting by ``position`` gives the order in which ``docs`` were written.  Stored rows are
+    not read in that order, so it is taken from the numbers in their file's name and their
+    row in the file.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("int")
+    position = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"),
+                        F.col("_metadata.row_index").alias("row"))
+    return docs.select("doc_id", "source", pieces.piece_ids(F.col("text")).alias("piece_ids"),
+                       position.alias("position"))
 
 
 STAGES = [
@@ -53,7 +62,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``, each written and read again."""
+    """All stages over the documents of ``sf_dir``, each written and read again.  Sort the
+    result by ``position`` for training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))

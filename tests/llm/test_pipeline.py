@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from encore.llm import pieces, simhash
+from encore.llm import curriculum, pieces, simhash
 from encore.sources.storage import materialize
 from tests.llm.rows import documents
 
@@ -44,6 +44,21 @@ def test_each_stage_drops_only_what_it_is_for(spark, tmp_path):
     assert texts == Counter(r.text or "" for r in mixed.collect())
 
 
+def test_positions_restore_the_training_order(spark, tmp_path):
+    # Later documents are longer, so the files that hold them are read first.
+    docs = spark.createDataFrame([(i, f"{i} " * (1 + i * i // 50), None, "a", 0, None, 0, 0) for i in range(400)], SCHEMA)
+    ordered = docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id")
+    encoded = materialize(corpus_pipeline.encode(spark, materialize(ordered, "ordered"), ""), "encoded")
+    assert [r.doc_id for r in encoded.collect()] != list(range(400))
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == list(range(400))
+
+    schedules = curriculum.cyclic_schedules(docs, [5.0, 2.0, 1.0])
+    due = sorted((t, r.doc_id) for r in curriculum.mix(docs, schedules).collect() for t in r.positions)
+    stored = materialize(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    encoded = materialize(corpus_pipeline.encode(spark, stored, ""), "encoded")
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == [i for _, i in due]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
