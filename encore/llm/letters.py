@@ -1,17 +1,18 @@
 """A character trigram model of a corpus, and the restoring of disguised words with it.
 
-Words are disguised with look-alike symbols ("1d10t"), stretched letters ("idiooot") and
-spacing ("i d i o t").  All readings of such a word form a lattice; the Viterbi path under
-the trigram model and a model of the disguises is the likeliest one.  A word with a single
-reading is its own best path and is left as it is.
+Words are disguised with look-alike symbols ("1d10t"), repeated letters ("iddiot") and
+separators ("i d i o t", "id.iot", "id iot").  All readings of such a word form a lattice;
+the Viterbi path under the trigram model and a model of the disguises is the likeliest one.
+A word with a single reading is its own best path and is left as it is.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 _CLASSES = 64  # 0: no letter, 1-26: a-z, 27-58: from U+00DF, 63: any other letter
 _LOG_DROPPED, _LOG_LITERAL, _LOG_SHORTENED = math.log(0.05), math.log(1e-4), math.log(0.2)
 _SYMBOL = "".join(map(re.escape, LOOK_ALIKES))
-_DISGUISED = re.compile(rf"[{_SYMBOL}]|(.)\1\1")
-_LETTER = re.compile(r"[^\W\d_]")
+_SEPARATOR = r"[ ._*\-]"
+_DISGUISED = re.compile(rf"[{_SYMBOL}]|([^\W_])\1|[^\W_]{_SEPARATOR}+[^\W_]")
 _WORD = re.compile(r"[^\W\d_]+")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _SPACED = re.compile(rf"(?<![^\s])(?:[^\W_]|[{_SYMBOL}])(?:[ ._*\-](?:[^\W_]|[{_SYMBOL}])){{2,}}(?![^\s.,;:?])")
@@ -118,8 +119,47 @@ def spaced_words(text: str) -> list[str]:
     return [x[0] for x in _SPACED.finditer(text)]
 
 
+def split_spellings(marks: Iterable[str]) -> re.Pattern:
+    """Finds stretches of text that may be read as a word with one of ``marks``, however its
+    letters are disguised and set apart.  A mark is a word's beginning, or a whole word and "."."""
+    # Longer marks first, as a shorter one may end before the next separator.
+    marks = sorted(marks, key=lambda m: (m[0], -len(m), m))
+    ways = [f"{_any_of(_signs(first))}(?:{'|'.join(map(_spelling, own))})"
+            for first, own in groupby(marks, key=lambda m: m[0])]
+    return re.compile(rf"(?<![^\W_])(?<![{_SYMBOL}])(?:{'|'.join(ways) or '(?!)'})")
+
+
+def _signs(letter: str) -> set[str]:
+    return {letter, *(symbol for symbol, read in LOOK_ALIKES.items() if letter in read)}
+
+
+def _any_of(signs: set[str]) -> str:
+    return f"[{''.join(map(re.escape, sorted(signs)))}]"
+
+
+def _spelling(mark: str) -> str:
+    """Pattern of all ways to go on with ``mark`` after its first character.  Neighbours that
+    share a symbol are matched as one group, so that no character can be matched in two ways
+    and no time is lost on retries."""
+    groups: list[tuple[set[str], int]] = []
+    for letter in mark.removesuffix("."):
+        signs = _signs(letter)
+        if groups and groups[-1][0] & signs:
+            groups[-1] = (groups[-1][0] | signs, groups[-1][1] + 1)
+        else:
+            groups.append((signs, 1))
+    parts = []
+    for signs, count in groups:
+        run = _any_of(signs)
+        more = f"(?:{_SEPARATOR}*+{run}++){{0,{count - 1}}}+" if count > 1 else ""
+        parts.append(f"{run}{'++' if parts else '*+'}{more}")
+    return f"{_SEPARATOR}*+".join(parts) + (r"(?![^\W_])" if mark.endswith(".") else r"\S*+")
+
+
 def letters_of(token: str, model: LetterModel) -> list[str]:
-    """The words of a lower-case token, restored if it can be read in more than one way."""
-    if (_DISGUISED.search(token) or _SPACED.fullmatch(token)) and _LETTER.search(token):
-        token = model.restore(token)
-    return _WORD.findall(token)
+    """The words of a lower-case token and, if it can be read in more than one way, those of
+    its likeliest reading."""
+    words = _WORD.findall(token)
+    if words and _DISGUISED.search(token):
+        words += _WORD.findall(model.restore(token))
+    return words

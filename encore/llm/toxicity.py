@@ -11,14 +11,16 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import nlargest
+from re import Pattern
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.letters import LetterModel, count_trigrams, letters_of, spaced_words
+from encore.llm.letters import LetterModel, count_trigrams, letters_of, spaced_words, split_spellings
 
 _WORDS_KEPT = 300_000  # scores that a task remembers before it starts anew
 
@@ -29,11 +31,15 @@ class ToxicityModel:
     marks: dict[str, float]
     least: float  # score of a text without any mark
 
+    @cached_property
+    def split(self) -> Pattern:
+        return split_spellings(self.marks)
+
     def score(self, text: str | None, known: dict[str, float]) -> float:
         """Probability (0 to 1) that ``text`` is toxic.  ``known`` remembers word scores."""
         text = (text or "").lower()
         found = []
-        for token in {*text.split(), *spaced_words(text)}:
+        for token in {*text.split(), *spaced_words(text), *(x for x in self.split.findall(text) if " " in x)}:
             value = known.get(token)
             if value is None:
                 value = max((self.marks.get(m, 0.0) for w in letters_of(token, self.letters) for m in _marks(w)),

@@ -195,6 +195,9 @@ def test_disguised_insults_are_restored_and_scored(spark, none):
     model = toxicity.fit(docs, labels)
     score = lambda text: model.score(text, {})
     assert min(map(score, ["an idiot", "an 1d10t", "IDIOOOT", "i d i o t", "i.d.i.o.t!", "1diot$$$"])) >= 0.7
+    assert min(map(score, ["iddiot", "idiiot", "an id.iot", "id-iot!", "that id iot sat", "i diot", "1d i0t", "you.idiot"])) >= 0.7
     assert max(map(score, ["a cat", "", None, "a a a a", "the 3rd cat, 100%", "bird" * 5000])) < 0.1
     assert letters.letters_of("cat", model.letters) == ["cat"]
+    found = letters.split_spellings(["bill.", "cow.", "coward"]).findall
+    assert found("b il l, c0w ardly") == ["b il l", "c0w ardly"] and found("bil lot, scow ard") == []
     assert toxicity.fit(none, labels).score("idiot", {}) < 0.1
