@@ -66,20 +66,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     hashed = materialize(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")),
                          "simhash")
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(_links(distinct.select("fingerprint"), distance))
-    placed = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    placed = _placed(hashed, F.col("doc_id"), distance)
+    named = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     return (hashed.join(placed.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: the smallest doc_id of each component stays.
-    Rows that share a doc_id stay or go together; rows without one stay."""
-    gone = near_duplicates(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(gone.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near-duplicates: exactly one row of each component stays, that with the
+    smallest doc_id, null last.  Of rows that share it, the one with the smallest text hash stays."""
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_id"),
+                                   simhash(F.col("text"), shingle).alias("fingerprint")), "rows")
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"),
+                     F.xxhash64("row.text").alias("text_hash"), "row_id")
+    kept = _placed(rows, order, distance).groupBy("root").agg(F.min("first")["row_id"].alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
+
+
+def _placed(hashed: DataFrame, order: Column, distance: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``root`` of its component and the ``first`` of its rows by ``order``."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    roots = connected_components(_links(distinct.select("fingerprint"), distance))
+    return (distinct.join(roots, distinct.fingerprint == roots.node, "left")
+            .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
 
 
 def _links(fingerprints: DataFrame, distance: int, block: int = 50_000) -> DataFrame:

@@ -54,6 +54,13 @@ def test_near_duplicates_are_what_comparing_all_fingerprints_finds(docs, none):
     assert kept.columns == docs.columns and kept.count() == len({r.component_id for r in simhash.near_duplicates(docs).collect()})
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    one, two, three = "a b c d e f g", "quite another text of some words", "and a third one that has no id"
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, "x y z"), (None, "x y z")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (3, three), (None, "x y z")])
+
+
 def test_a_large_group_is_linked_block_by_block(spark):
     base = 0x0123456789ABCDEF
     near = [base ^ (1 << a) ^ (1 << b) for a in range(60) for b in range(a)]
