@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import curriculum, line_runs, pieces, projection_forest, simhash, toxicity, virtual_slots, warc
+from encore.llm import curriculum, lexical, line_runs, page_text, pieces, projection_forest, simhash, toxicity, virtual_slots, warc
 from encore.sources.storage import fresh_folder, materialize
 
 
@@ -84,3 +84,14 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return virtual_slots.place(rows, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page and its length in characters."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
