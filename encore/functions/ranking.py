@@ -11,6 +11,7 @@ split the work instead:
 * :func:`preceding_count` counts, for each row, the flagged rows of its group
   that come before it, splitting each group into chunks of the ordering key so
   that no task holds all rows of a hot group.
+* :func:`running_max` finds the largest value so far in the same way.
 """
 
 from __future__ import annotations
@@ -77,3 +78,18 @@ def preceding_count(df: DataFrame, group: str, order: str, flag: str, name: str,
             .withColumn(name, (F.col("_pc_before")
                                + F.coalesce(F.sum(flag).over(inside), F.lit(0))).cast("long"))
             .drop("_pc_chunk", "_pc_before"))
+
+
+def running_max(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = largest ``value`` among the rows of the same ``group`` up to each row in
+    ``order``, which must be unique within a group; rows without a group or an order are left
+    out.  Groups are split into chunks as by :func:`preceding_count`."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = materialize(df.dropna(subset=[group, order]).repartitionByRange(n, order)
+                          .withColumn("_rm_chunk", F.spark_partition_id()), "chunks")
+    earlier = Window.partitionBy(group).orderBy("_rm_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunked.groupBy(group, "_rm_chunk").agg(F.max(value).alias("_rm_max")).select(
+        group, "_rm_chunk", F.max("_rm_max").over(earlier).alias("_rm_before"))
+    inside = Window.partitionBy(group, "_rm_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (chunked.join(before, [group, "_rm_chunk"])
+            .withColumn(name, F.greatest("_rm_before", F.max(value).over(inside))).drop("_rm_chunk", "_rm_before"))

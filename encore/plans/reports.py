@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import audience, constraints, customers, finance, lookups, schedule, timetables
+from encore.operators import attendance, audience, constraints, customers, finance, lookups, namesakes, prices, schedule, timetables
+from encore.plans import programme, waiting
 from encore.sources.storage import fresh_folder, materialize
-from encore.sources.tables import load_dataset, write_table
+from encore.sources.tables import load_dataset, load_requests, write_table
 
 
 def _ds(spark, folder):
@@ -189,3 +190,30 @@ def customer_registry(spark: SparkSession, folder: str) -> DataFrame:
     registry = spark.read.parquet(write_table(customers.customer_registry(ds.ticket), out, "customer"))
     write_table(customers.with_customer_ids(ds.ticket, registry), out, "ticket")
     return registry
+
+
+def peak_audience(spark: SparkSession, folder: str) -> DataFrame:
+    return attendance.peak_audience(_ds(spark, folder))
+
+
+def ticket_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.ticket_price_quantiles(_ds(spark, folder))
+
+
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return namesakes.similar_customers(_ds(spark, folder).ticket)
+
+
+# Planning
+def best_programme(spark: SparkSession, folder: str) -> DataFrame:
+    return programme.best_programme(_ds(spark, folder), load_requests(spark, folder, "gig_proposal"))
+
+
+# Requests
+def sales_before_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.sales_before_cancellation(
+        _ds(spark, folder), load_requests(spark, folder, "booking_request"), load_requests(spark, folder, "cancel_request"))
+
+
+def booking_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.booking_waits(load_requests(spark, folder, "booking_request"))

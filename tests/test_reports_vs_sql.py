@@ -3,7 +3,7 @@ as DuckDB running that statement over the same files."""
 
 import pytest
 
-from encore.operators import audience_sql, checks_sql, customers_sql, finance_sql, schedule_sql, timetables_sql
+from encore.operators import attendance_sql, audience_sql, checks_sql, customers_sql, finance_sql, schedule_sql, timetables_sql
 from encore.plans import reports
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -43,6 +43,8 @@ CASES = {
     "customer_registry": customers_sql.CUSTOMER_REGISTRY,
     "repair_timetables": timetables_sql.REPAIR_TIMETABLES,
     "double_bookings": timetables_sql.DOUBLE_BOOKINGS,
+    "peak_audience": attendance_sql.PEAK_AUDIENCE,
+    "ticket_price_quantiles": attendance_sql.TICKET_PRICE_QUANTILES,
     "resolve_names": checks_sql.RESOLVE_NAMES,
     "check_column_constraints": checks_sql.CHECK_COLUMN_CONSTRAINTS,
     "check_key_constraints": checks_sql.CHECK_KEY_CONSTRAINTS,
