@@ -55,19 +55,24 @@ class Forest:
             found[:, tree] = node - nodes + tree * (nodes + 1)
         return found
 
-    def search(self, query: np.ndarray, most: int) -> list[int]:
-        """The ``most`` leaves nearest to a query over all trees."""
+    def search(self, query: np.ndarray, leaves: int, sizes: list[int], least: int) -> list[int]:
+        """The ``leaves`` leaves nearest to a query over all trees, and further ones until some
+        tree has given ``least`` vectors.  ``sizes`` has the vectors in each leaf; empty leaves
+        don't count."""
         trees, nodes = self.thresholds.shape
         away = (self.directions @ query - self.thresholds).tolist()
-        queue, found = [(0.0, tree, 0) for tree in range(trees)], []
-        while queue and len(found) < most:
+        queue, found, covered = [(0.0, tree, 0) for tree in range(trees)], [], [0] * trees
+        while queue and (len(found) < leaves or max(covered) < least):
             distance, tree, node = heapq.heappop(queue)
             while node < nodes:
                 gap = away[tree][node]
                 near = 2 * node + 1 + (gap > 0)
                 heapq.heappush(queue, (max(distance, abs(gap)), tree, 4 * node + 3 - near))
                 node = near
-            found.append(node - nodes + tree * (nodes + 1))
+            leaf = node - nodes + tree * (nodes + 1)
+            if sizes[leaf]:
+                found.append(leaf)
+                covered[tree] += sizes[leaf]
         return found
 
 
@@ -86,7 +91,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 4, de
     The trees are grown on at most ``sample`` vectors, those with the smallest hash of their
     id; every vector is filed in every tree.  ``leaves`` of the ``trees * 2 ** depth`` leaves
     are searched for each query, so the share of vectors compared, and with it the recall, is
-    the same at any size.  Vectors that are null, zero or not finite take no part, nor do
+    the same at any size; where they hold fewer than ``k`` others, more are searched.  Vectors that are null, zero or not finite take no part, nor do
     those whose length differs from the most common one in the sample.  Repeats of a vec_id
     count as one vector if they are equal.  Other columns play no part.
     """
@@ -103,19 +108,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 4, de
     forest = Forest.grow(np.array([v for v in drawn if len(v) == size]), trees, depth)
     rows = rows.filter(F.size("vector") == size)
 
-    # Of equal vectors only the first k + 1 by id can be among the nearest of any query.
+    # Of equal vectors only those with the first k + 1 ids can be among the nearest of any query.
     first = Window.partitionBy("vector").orderBy("vec_id")
     filed = materialize(
-        rows.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k + 1)
-        .select("vec_id", "vector").mapInArrow(lambda b: _file(b, forest), "vec_id long, vector array<double>, leaves array<int>"),
+        rows.withColumn("place", F.dense_rank().over(first)).filter(F.col("place") <= k + 1)
+        .select("vec_id", "vector").distinct().mapInArrow(lambda b: _file(b, forest), "vec_id long, vector array<double>, leaves array<int>"),
         "forest")
     members = filed.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    counts = dict(map(tuple, members.groupBy("leaf").count().collect()))  # one row per leaf
+    sizes = [counts.get(leaf, 0) for leaf in range(trees * 2 ** depth)]
     asked = materialize(rows.filter("asks").select("vec_id", "vector").distinct()
-                        .mapInArrow(lambda b: _probe(b, forest, leaves), "vec_id long, vector array<double>, leaves array<int>"),
+                        .mapInArrow(lambda b: _probe(b, forest, leaves, sizes, k + 1), "vec_id long, vector array<double>, leaves array<int>"),
                         "probes")
     # Leaves and their queries are cut into blocks; each block of one meets each of the other.
-    counts = dict(map(tuple, members.groupBy("leaf").count().collect()))  # one row per leaf
-    blocks = F.array(*[F.lit(-(-counts.get(leaf, 0) // _BLOCK)) for leaf in range(trees * 2 ** depth)])
+    blocks = F.array(*[F.lit(-(-size // _BLOCK)) for size in sizes])
     ask_blocks = max(1, -(-asked.count() // _BLOCK))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
     left = (members.withColumn("block", dealt(F.element_at(blocks, F.col("leaf") + 1)))
@@ -144,10 +150,10 @@ def _file(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
             yield batch.append_column("leaves", pa.array(list(leaves), pa.list_(pa.int32())))
 
 
-def _probe(batches: Iterator[pa.RecordBatch], forest: Forest, most: int) -> Iterator[pa.RecordBatch]:
+def _probe(batches: Iterator[pa.RecordBatch], forest: Forest, most: int, sizes: list[int], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            leaves = [forest.search(v, most) for v in _matrix(batch["vector"])]
+            leaves = [forest.search(v, most, sizes, least) for v in _matrix(batch["vector"])]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
 

@@ -33,6 +33,21 @@ def test_nearest_vectors_are_mostly_found_and_measured_exactly(spark):
     assert projection_forest.nearest(frame.filter("vec_id > 2000"), F.lit(True)).filter("query_id <> 2004").count() == 0
 
 
+def test_small_tables_and_repeated_rows_give_every_candidate(spark):
+    rng = np.random.default_rng(2)
+    for count in (1, 2, 12, 20):
+        vectors = rng.normal(size=(count, 8))
+        rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(count, vectors[0].tolist())] + [(0, vectors[0].tolist())] * 15
+        got = projection_forest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+        everything = np.vstack([vectors, vectors[:1]])
+        for query in range(count + 1):
+            distance = np.sqrt(((everything - everything[query]) ** 2).sum(axis=1))
+            near = [i for i in np.lexsort((np.arange(count + 1), distance)) if i != query][:10]
+            mine = sorted((r.rank, r.vec_id) for r in got if r.query_id == query)
+            assert [rank for rank, _ in mine] == list(range(1, len(near) + 1))
+            assert count > 12 or [i for _, i in mine] == near
+
+
 def test_captures_hold_what_was_written(spark, tmp_path):
     pages = [(1, "http://a/1", "<p>one</p>"), (2, "http://a/2", "<p>one</p>"), (3, None, None), (4, "http://a/4", ""),
              (5, "http://a/ü", "WARC/1.1\r\nContent-Length: 3\r\n\r\n\r\n\r\nüber"), (6, "http://a/6", "x" * 300_000),
