@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.ranking import global_rank
 from encore.operators.tickets import distinct_tickets, live_gigs, ticket_totals
+from encore.sources.storage import materialize
 from encore.sources.tables import Dataset
 
 NO_REGULAR = "[None]"
@@ -142,19 +143,19 @@ def regular_customers(ds: Dataset) -> DataFrame:
     """Customers holding a ticket in every year an act headlined a live gig.
 
     Relational division by equal counts: a customer's distinct years for the
-    act equal the act's number of headline years.  Acts with years but no
-    regular get one '[None]' row with 0 tickets: in the outer join they meet
-    no customer, so the per-customer table is read once.
+    act equal the act's number of headline years.  Regulars are stored, so that
+    acts with years but without any, which get one '[None]' row with 0 tickets,
+    are found without reading the tickets again.  No join keeps rows of an act
+    together, so the customers of a very popular one are spread over tasks.
     """
-    act_years = _headline_names(ds).groupBy("actname").agg(
-        F.count_distinct("year").alias("_act_years"))
-    held = customer_act_years(ds).withColumnRenamed("actname", "_act")
-    every_year = (F.col("actname") == F.col("_act")) & (F.col("_act_years") == F.col("years"))
-    return (act_years.join(held, every_year, "left")
-            .select("actname", F.coalesce("customername", F.lit(NO_REGULAR)).alias("customername"),
-                    "customeremail", F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"))
-            .orderBy(F.col("actname"), F.col("tickets").desc(), F.col("customername"),
-                     F.col("customeremail")))
+    act_years = _headline_names(ds).groupBy("actname").agg(F.count_distinct("year").alias("years"))
+    regulars = materialize(customer_act_years(ds).join(act_years, ["actname", "years"]).select(
+        "actname", "customername", "customeremail", "tickets"), "regulars")
+    nobody = act_years.join(regulars.select("actname").distinct(), "actname", "left_anti").select(
+        "actname", F.lit(NO_REGULAR).alias("customername"), F.lit(None).cast("string").alias("customeremail"),
+        F.lit(0).cast("long").alias("tickets"))
+    return regulars.unionByName(nobody).orderBy(
+        F.col("actname"), F.col("tickets").desc(), F.col("customername"), F.col("customeremail"))
 
 
 def approx_headline_audience(ds: Dataset, lg_config_k: int = 14) -> DataFrame:

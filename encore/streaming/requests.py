@@ -35,7 +35,7 @@ from encore.plans import booking, cancel, organise, replay
 from encore.plans import outcomes as O
 from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import Dataset, load_dataset, write_table
-from encore.streaming.state import (exists, latest, read_gigs_upto, read_upto, save, save_by_gig,
+from encore.streaming.state import (BATCH, exists, latest, read_gigs_upto, read_upto, save, save_by_gig,
                                     table_stream)
 
 def _fields(*names: str) -> T.StructType:
@@ -48,6 +48,8 @@ def _fields(*names: str) -> T.StructType:
 BOOKING_OUT = _fields("request_id", "gigid", "pricetype", "customername", "customeremail", "outcome", "cost")
 CANCEL_OUT = _fields("request_id", "gigid", "actid", "outcome")
 REFUND_OUT = _fields("request_id", "gigid", "ticketid", "customeremail")
+ACCEPTED_STATE = T.StructType([T.StructField(n, T.LongType()) for n in ("gigid", "accepted", "last_id")])
+SUMS_EVERY = 20  # batches
 PROPOSAL_OUT = _fields("request_id", "outcome", "gigid", "venueid", "gigtitle", "_gigdate", "adult_price", "slots")
 
 
@@ -95,15 +97,52 @@ def _run(stream: DataFrame, handle, state: str, available_now: bool) -> Streamin
 
 # Bookings ---------------------------------------------------------------
 
+def _accepted_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """Accepted bookings and the last request_id per gig before a batch.  The batches save what
+    they add; every so often the sums are saved too, from which later batches start."""
+    def since(first: int) -> DataFrame:
+        start = read_upto(spark, state, "accepted_before", ACCEPTED_STATE, first).filter(F.col(BATCH) == first)
+        later = read_upto(spark, state, "accepted", ACCEPTED_STATE, batch_id - 1).filter(F.col(BATCH) >= first)
+        return start.unionByName(later).groupBy("gigid").agg(
+            F.sum("accepted").alias("accepted"), F.max("last_id").alias("last_id"))
+
+    start = batch_id - batch_id % SUMS_EVERY
+    if start == batch_id > 0:
+        save(since(start - SUMS_EVERY), state, "accepted_before", batch_id)
+    return since(start)
+
+
 def booking_batch(spark: SparkSession, ds: Dataset, state: str):
+    """Judge a batch by the number of seats left.  Who gets them depends on earlier requests only
+    in a gig that fills up and gets a late request; the requests of such gigs are judged again."""
     totals = _ticket_totals(spark, ds, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         save_by_gig(batch, state, "arrived/booking_request", batch_id)
-        touched = batch.select("gigid").distinct()
-        seen = _seen_for_gigs(spark, state, "booking_request", batch_id, touched)
-        judged = booking.judge_bookings(ds, seen, totals=totals)
+        new = read_upto(spark, state, "arrived/booking_request", schemas.ALL_TABLES["booking_request"], batch_id).filter(
+            F.col(BATCH) == batch_id).drop(BATCH)
+        touched = new.groupBy("gigid").agg(F.count(F.lit(1)).alias("new"), F.min("request_id").alias("first_id"),
+                                           F.max("request_id").alias("last_new_id"))
+        before = materialize(touched.join(_accepted_before(spark, state, batch_id), "gigid", "left")
+                             .fillna(0, ["accepted"]), "accepted")
+        sold = (totals.select("gigid", "tickets_sold").join(before, "gigid", "left_semi")
+                .unionByName(before.select("gigid", F.col("accepted").alias("tickets_sold")))
+                .groupBy("gigid").agg(F.sum("tickets_sold").alias("tickets_sold")))
+        again = materialize(booking.gig_seats(ds, before, sold).join(before, "gigid")
+                            .filter("sold + new > capacity and first_id < last_id").select("gigid"), "again")
+        judged = booking.judge_bookings(ds, new.join(again, "gigid", "left_anti"), totals=sold)
+        if not again.isEmpty():
+            judged = judged.unionByName(booking.judge_bookings(
+                ds, _seen_for_gigs(spark, state, "booking_request", batch_id, again), totals=totals))
         save(judged.select(*BOOKING_OUT.fieldNames()), state, "bookings", batch_id)
+
+        accepted = (read_upto(spark, state, "bookings", BOOKING_OUT, batch_id).filter(F.col(BATCH) == batch_id)
+                    .groupBy("gigid").agg(F.count(F.when(F.col("outcome") == O.ACCEPTED, 1)).alias("now")))
+        counted_again = again.select("gigid", F.lit(True).alias("again"))
+        added = before.join(accepted, "gigid").join(counted_again, "gigid", "left").select(
+            "gigid", (F.col("now") - F.when(F.col("again"), F.col("accepted")).otherwise(0)).alias("accepted"),
+            F.col("last_new_id").alias("last_id"))
+        save(added, state, "accepted", batch_id)
     return handle
 
 
@@ -112,7 +151,7 @@ def start_bookings(spark: SparkSession, folder: str, state: str, source: str | N
                    available_now: bool = True) -> StreamingQuery:
     """Book tickets from ``<source>/booking_request.parquet`` as a stream;
     the tables come from ``folder`` and all state lives under ``state``."""
-    stream = table_stream(spark, source or folder, "booking_request", max_files_per_trigger)
+    stream = table_stream(spark, source or folder, "booking_request", max_files_per_trigger).dropDuplicates(["request_id"])
     return _run(stream, booking_batch(spark, load_dataset(spark, folder), state), state,
                 available_now)
 

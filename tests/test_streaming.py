@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from encore.plans import apply, booking, cancel, organise, replay
-from encore.sources.tables import load_dataset, load_requests
+from encore.sources.tables import load_dataset, load_requests, write_dataset
 from encore.streaming import audit as stream_audit
 from encore.streaming import requests
 from tests import brute
@@ -143,3 +143,23 @@ def test_stream_audit_equals_batch_audit(spark):
     from encore.plans import reports
     assert_same_rows(stream_audit.current_verdicts(spark, state).collect(),
                      reports.audit_gigs(spark, folder).collect(), "stream audit")
+
+
+def test_full_gigs_and_late_requests_are_booked_as_in_one_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(requests, "SUMS_EVERY", 2)
+    ds = load_dataset(spark, data_dir("odd"))
+    few = ds.gig.orderBy("gigid").limit(40)
+    prices = few.select("gigid", F.lit("A").alias("pricetype"), F.lit(5).alias("cost"))
+    small = ds.replace(gig=few, venue=ds.venue.withColumn("capacity", F.lit(25)), gig_ticket=prices, ticket=ds.ticket.limit(0))
+    write_dataset(small, str(tmp_path))
+    asked = load_requests(spark, data_dir("odd"), "booking_request").withColumn(
+        "gigid", F.element_at(F.lit([r.gigid for r in few.collect()]), (F.col("request_id") % 7 + 1).cast("int")))
+    mixed = asked.union(asked.sample(0.1, seed=1)).orderBy(F.xxhash64("request_id", F.rand(2)))  # most rows arrive late, some twice
+    pq.write_table(mixed.toArrow(), str(tmp_path / "booking_request.parquet"))
+    source, state = _state(), _state()
+    _split(str(tmp_path), "booking_request", source, 6)
+    requests.start_bookings(spark, str(tmp_path), state, source=source, max_files_per_trigger=1).awaitTermination()
+    want = booking.judge_bookings(load_dataset(spark, str(tmp_path)), asked).select("request_id", "outcome", "cost").collect()
+    assert_same_rows(requests.booking_outcomes(spark, state).collect(), want)
+    assert {"ACCEPTED", "NO_AVAILABLE_SEAT"} <= {r.outcome for r in want}
+    assert os.path.isdir(f"{state}/accepted_before")
