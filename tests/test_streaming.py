@@ -1,6 +1,7 @@
 """Streams over several micro-batches, with a stop and restart, end where the
 batch jobs end."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.plans import apply, booking, cancel, organise, replay
 from encore.sources.tables import load_dataset, load_requests, write_dataset
 from encore.streaming import audit as stream_audit
-from encore.streaming import requests
+from encore.streaming import bursts, requests
 from tests import brute
 from tests.helpers import assert_same_rows, data_dir
 
@@ -163,3 +164,20 @@ def test_full_gigs_and_late_requests_are_booked_as_in_one_batch(spark, tmp_path,
     assert_same_rows(requests.booking_outcomes(spark, state).collect(), want)
     assert {"ACCEPTED", "NO_AVAILABLE_SEAT"} <= {r.outcome for r in want}
     assert os.path.isdir(f"{state}/accepted_before")
+
+
+def test_bursts_over_several_batches_and_a_restart(spark):
+    source, state = _state(), _state()
+    _split(data_dir("odd"), "booking_request", source, 5, last=2)
+    bursts.start_bursts(spark, source, state, max_files_per_trigger=1).awaitTermination()
+    _split(data_dir("odd"), "booking_request", source, 5, first=2)
+    bursts.start_bursts(spark, source, state, max_files_per_trigger=1).awaitTermination()
+    calls = {r.request_id: (r.gigid, r.requested_at) for r in load_requests(spark, data_dir("odd"), "booking_request").collect()}
+    runs = []
+    for gigid, at in sorted(calls.values()):
+        if runs and runs[-1][0] == gigid and at - runs[-1][2] < dt.timedelta(minutes=60):
+            runs[-1][2:] = [at, runs[-1][3] + 1]
+        else:
+            runs.append([gigid, at, at, 1])
+    assert_same_rows(bursts.bursts(spark, state).collect(), runs)
+    assert max(r[3] for r in runs) > 1

@@ -1,8 +1,9 @@
-"""Queues, last sales and similar customers against plain Python."""
+"""Queues, last sales, similar customers and shared fans against plain Python."""
 
 import datetime as dt
 
-from encore.operators import namesakes
+from encore.operators import fans, namesakes
+from encore.operators.audience import live_headlines
 from encore.operators.customers import customer_registry
 from encore.plans import booking, waiting
 from encore.sources.tables import load_dataset, load_requests
@@ -65,3 +66,19 @@ def test_customers_one_typing_error_apart(spark):
             want |= {(a[0], b[0], "email" if near == 2 else "name") for a in group for b in group if a[0] < b[0] and _one_error(a[near], b[near])}
     got = namesakes.similar_customers(ticket).collect()
     assert {(r.ticketid, r.similar_ticketid, r.differs) for r in got} == want and len(got) == len(want) > 10
+
+
+def test_acts_that_share_fans(spark):
+    ds = load_dataset(spark, data_dir("sf0.01"))
+    people = {}
+    for r in live_headlines(ds).join(ds.ticket, "gigid").dropna(subset=["customername", "customeremail"]).select(
+            "actname", "customername", "customeremail").distinct().collect():
+        people.setdefault(r.actname, set()).add(tuple(r[1:]))
+    want = {}
+    for a in people:
+        for b in people:
+            both = len(people[a] & people[b]) if a < b else 0
+            if both and both / len(people[a] | people[b]) >= 0.1:
+                want[a, b] = (len(people[a]), len(people[b]), both)
+    got = {(r.actname, r.other_actname): (r.fans, r.other_fans, r.shared) for r in fans.acts_with_shared_fans(ds, least=0.1).collect()}
+    assert got.items() <= want.items() and len(got) >= 0.99 * len(want) > 0
