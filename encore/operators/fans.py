@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,33 +12,44 @@ from encore.sources.storage import materialize
 from encore.sources.tables import Dataset
 
 
-def acts_with_shared_fans(ds: Dataset, least: float = 0.05, bands: int = 100) -> DataFrame:
+def acts_with_shared_fans(ds: Dataset, least: float = 0.1, hashes: int = 400) -> DataFrame:
     """Pairs of headline acts (by name) of live gigs that share at least ``least`` of the customers
     whom either has: ``actname``, ``other_actname``, their ``fans`` and ``other_fans``, those
     ``shared``, and the ``share``.
 
-    Each act keeps, for each of ``bands`` hashes, the smallest hash among its customers.  Two
-    acts have the same one with a probability equal to their share, so acts that agree in none
-    are not compared: a pair that shares ``least`` is missed with a probability of
-    ``(1 - least) ** bands``, which is 0.6% by default and falls fast with the share.  The pairs
-    left are counted exactly.
+    Each act keeps, for each of ``hashes`` hashes, the smallest one among its customers.  Two acts
+    have the same one with a probability equal to their share, so the share can be estimated from
+    how many they have in common.  Pairs with too few are not compared; at most one in a hundred
+    that share just ``least`` is missed so, and hardly any that share more.  The others are
+    counted exactly.
     """
     headlines = live_headlines(ds).select("gigid", "actname").distinct()
     customer = F.xxhash64("customername", "customeremail").alias("customer")
     held = ds.ticket.dropna(subset=["customername", "customeremail"]).select("gigid", customer).distinct()
-    fans = materialize(headlines.join(held, "gigid").select("actname", "customer").distinct(), "fans")
-    hashes = [F.min(F.xxhash64("customer", F.lit(band))).alias(f"least_{band}") for band in range(bands)]
-    signed = fans.groupBy("actname").agg(F.count(F.lit(1)).alias("fans"), *hashes)
-    acts = materialize(signed.select("actname", "fans", F.array(*(f"least_{band}" for band in range(bands))).alias("least")), "acts")
-
-    places = acts.select("actname", F.posexplode("least").alias("band", "hash"))
-    pairs = materialize(places.join(places.withColumnRenamed("actname", "other_actname"), ["band", "hash"])
-                        .filter("actname < other_actname").select("actname", "other_actname").distinct(), "pairs")
-    others = fans.select(F.col("actname").alias("other_actname"), "customer")
-    shared = (pairs.join(fans, "actname").join(others, ["other_actname", "customer"])
-              .groupBy("actname", "other_actname").agg(F.count(F.lit(1)).alias("shared")))
-    sizes = acts.select("actname", "fans")
-    counted = shared.join(sizes, "actname").join(
-        sizes.select(F.col("actname").alias("other_actname"), F.col("fans").alias("other_fans")), "other_actname")
-    return (counted.withColumn("share", F.col("shared") / (F.col("fans") + F.col("other_fans") - F.col("shared")))
-            .filter(F.col("share") >= least).select("actname", "other_actname", "fans", "other_fans", "shared", "share"))
+    named = headlines.withColumn("act", F.xxhash64("actname"))
+    fans = materialize(named.join(held, "gigid").select("act", "customer").distinct(), "fans")
+    smallest = F.array(*(F.min(F.xxhash64("customer", F.lit(n))) for n in range(hashes)))
+    acts = materialize(fans.groupBy("act").agg(F.count(F.lit(1)).alias("fans"), smallest.alias("smallest"))
+                       .join(named.select("act", "actname").distinct(), "act"), "acts")
+
+    places = acts.select("act", F.posexplode("smallest").alias("n", "hash"))
+    pairs = materialize(places.join(places.withColumnRenamed("act", "other"), ["n", "hash"]).filter("act < other")
+                        .groupBy("act", "other").count().filter(F.col("count") >= enough(least, hashes)).drop("count"), "pairs")
+    shared = (pairs.join(fans, "act").join(fans.withColumnRenamed("act", "other"), ["other", "customer"])
+              .groupBy("act", "other").agg(F.count(F.lit(1)).alias("shared")))
+    one, two = acts.select("act", "actname", "fans"), acts.select(F.col("act").alias("other"), F.col("actname").alias("name"), F.col("fans").alias("n"))
+    first = F.col("actname") < F.col("name")
+    ordered = lambda a, b: F.when(first, F.col(a)).otherwise(F.col(b))
+    share = F.col("shared") / (F.col("fans") + F.col("n") - F.col("shared"))
+    return shared.join(one, "act").join(two, "other").filter(share >= least).select(
+        ordered("actname", "name").alias("actname"), ordered("name", "actname").alias("other_actname"), ordered("fans", "n").alias("fans"),
+        ordered("n", "fans").alias("other_fans"), "shared", share.alias("share"))
+
+
+def enough(share: float, hashes: int, missed: float = 0.01) -> int:
+    """How many equal hashes to ask for, at least one, so that a pair with ``share`` has fewer with
+    a probability of ``missed`` at most."""
+    below, count = (1 - share) ** hashes, 1
+    while below + (step := math.comb(hashes, count) * share ** count * (1 - share) ** (hashes - count)) <= missed:
+        below, count = below + step, count + 1
+    return count
