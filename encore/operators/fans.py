@@ -19,7 +19,7 @@ def acts_with_shared_fans(ds: Dataset, least: float = 0.1, hashes: int = 400) ->
 
     Each act keeps, for each of ``hashes`` hashes, the smallest one among its customers.  Two acts
     have the same one with a probability equal to their share, so the share can be estimated from
-    how many they have in common.  Pairs with too few are not compared; at most one in a hundred
+    how many they have in common.  Pairs with too few are not compared; at most one in a thousand
     that share just ``least`` is missed so, and hardly any that share more.  The others are
     counted exactly.
     """
@@ -46,7 +46,7 @@ def acts_with_shared_fans(ds: Dataset, least: float = 0.1, hashes: int = 400) ->
         ordered("n", "fans").alias("other_fans"), "shared", share.alias("share"))
 
 
-def enough(share: float, hashes: int, missed: float = 0.01) -> int:
+def enough(share: float, hashes: int, missed: float = 0.001) -> int:
     """How many equal hashes to ask for, at least one, so that a pair with ``share`` has fewer with
     a probability of ``missed`` at most."""
     below, count = (1 - share) ** hashes, 1
