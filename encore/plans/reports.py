@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import attendance, audience, constraints, customers, fans, finance, lookups, namesakes, prices, schedule, timetables
+from encore.operators import attendance, audience, constraints, customers, fans, finance, influence, lookups, namesakes, prices, schedule, timetables
 from encore.plans import programme, waiting
 from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import load_dataset, load_requests, write_table
@@ -208,6 +208,10 @@ def acts_with_shared_fans(spark: SparkSession, folder: str) -> DataFrame:
     return fans.acts_with_shared_fans(_ds(spark, folder))
 
 
+def act_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.act_influence(_ds(spark, folder))
+
+
 # Planning
 def best_programme(spark: SparkSession, folder: str) -> DataFrame:
     return programme.best_programme(_ds(spark, folder), load_requests(spark, folder, "gig_proposal"))
