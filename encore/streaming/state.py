@@ -8,6 +8,9 @@ value of a key is its row from the latest batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,19 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("basePath", folder).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that are started within keep their state in RocksDB, so that it may outgrow
+    the memory of executors."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def save(df: DataFrame, state: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{state}/{name}/{BATCH}={batch_id}")
 
@@ -75,9 +91,9 @@ def touched_buckets(batch: DataFrame) -> list[int]:
 
 
 def read_gigs_upto(spark: SparkSession, state: str, name: str, schema: T.StructType,
-                   batch_id: int, touched: DataFrame) -> DataFrame:
-    """Rows saved by :func:`save_by_gig` up to ``batch_id`` for the gigs in
-    ``touched``; only the touched buckets' folders are read."""
+                   batch_id: int, touched: DataFrame, first: int = 0) -> DataFrame:
+    """Rows saved by :func:`save_by_gig` from batch ``first`` to ``batch_id`` for the
+    gigs in ``touched``; only the touched buckets' folders are read."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()),
                                                T.StructField(BUCKET, T.IntegerType())])
     path = f"{state}/{name}"
@@ -85,7 +101,7 @@ def read_gigs_upto(spark: SparkSession, state: str, name: str, schema: T.StructT
         return spark.createDataFrame([], schema)
     buckets = touched_buckets(touched)
     rows = (spark.read.schema(full).parquet(path)
-            .filter((F.col(BATCH) <= F.lit(batch_id)) & F.col(BUCKET).isin(buckets)))
+            .filter(F.col(BATCH).between(first, batch_id) & F.col(BUCKET).isin(buckets)))
     return rows.join(touched.select("gigid").distinct(), "gigid", "left_semi").select(
         *schema.fieldNames())
 

@@ -133,14 +133,18 @@ def test_stream_request_log_equals_replay(spark):
     assert tuple(board[2:]) == tuple(tickets.agg(F.count("*"), F.sum("cost")).first())
 
 
-def test_stream_audit_equals_batch_audit(spark):
+def test_stream_audit_equals_batch_audit(spark, monkeypatch):
+    monkeypatch.setattr(stream_audit, "MERGE_EVERY", 2)
     folder = data_dir("odd")
     source = _state()
-    _split(folder, "act_gig", source, 3)
-    _split(folder, "ticket", source, 3)
     state = _state()
-    stream_audit.start_audit(spark, folder, state, source=source,
-                             max_files_per_trigger=1).awaitTermination()
+    for first, last in ((0, 3), (3, 5)):  # the stream stops in between
+        _split(folder, "act_gig", source, 5, first, last)
+        _split(folder, "ticket", source, 5, first, last)
+        stream_audit.start_audit(spark, folder, state, source=source,
+                                 max_files_per_trigger=1).awaitTermination()
+    merged = spark.read.parquet(f"{state}/merged").filter("batch = 4 and kind = 'ticket'")
+    assert merged.count() == merged.select("gigid").distinct().count() > 0
     from encore.plans import reports
     assert_same_rows(stream_audit.current_verdicts(spark, state).collect(),
                      reports.audit_gigs(spark, folder).collect(), "stream audit")
