@@ -2,7 +2,7 @@
 
 Each paragraph is hashed to a wide vector, and a document's fingerprint is the sum of its
 paragraphs' vectors: eight numbers modulo 2 ** 64 that tell whether two documents hold the
-same paragraphs, in any order, and 256 numbers modulo 2 ** 16 that tell how alike they are.
+same paragraphs, in any order, and 256 numbers modulo 2 ** 32 that tell how alike they are.
 The latter count the paragraph's stretches of 24 bytes with random signs.  Adding or taking
 away a paragraph adds or subtracts its vector; the rest of the document is not needed.
 """
@@ -35,7 +35,7 @@ def vector(text: str | None) -> bytes:
     lanes = _lanes(digests[short, 0])
     for at in range(0, len(data), _AT_ONCE):
         lanes += _lanes(_stretches(data[at:at + _AT_ONCE + _WINDOW - 1]))
-    return exact.sum(axis=0, dtype=np.uint64).astype("<u8").tobytes() + lanes.astype("<u2").tobytes()
+    return exact.sum(axis=0, dtype=np.uint64).astype("<u8").tobytes() + lanes.astype("<u4").tobytes()
 
 
 def _stretches(data: bytes) -> np.ndarray:
@@ -59,7 +59,7 @@ def added(one: bytes, other: bytes, sign: int = 1) -> bytes:
     """The fingerprint with the paragraphs of ``other`` put in (or, with sign -1, taken out)."""
     cut = 8 * _EXACT
     exact = np.frombuffer(one[:cut], "<u8") + np.frombuffer(other[:cut], "<u8") * np.uint64(sign % (1 << 64))
-    lanes = np.frombuffer(one[cut:], "<u2") + np.frombuffer(other[cut:], "<u2") * np.uint16(sign % (1 << 16))
+    lanes = np.frombuffer(one[cut:], "<u4") + np.frombuffer(other[cut:], "<u4") * np.uint32(sign % (1 << 32))
     return exact.tobytes() + lanes.tobytes()
 
 
@@ -67,7 +67,7 @@ def likeness(one: bytes, other: bytes) -> float:
     """About the share of text that two documents have in common, from 0 to 1."""
     if one == other:
         return 1.0
-    x, y = (np.frombuffer(v, "<i2", offset=8 * _EXACT).astype(float) for v in (one, other))
+    x, y = (np.frombuffer(v, "<i4", offset=8 * _EXACT).astype(float) for v in (one, other))
     length = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / length))) if length else 0.0
 
