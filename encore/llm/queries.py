@@ -78,8 +78,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A place in one of eight shards of nearly equal bytes for every document."""
-    rows = virtual_slots.records(_table(spark, folder, "documents"), shards=8)
-    slot_map = virtual_slots.SlotMap.balanced(virtual_slots.slot_sizes(rows), shards=8)
+    rows = virtual_slots.records(_table(spark, folder, "documents"))
+    heavy = virtual_slots.heavy_texts(rows, shards=8)
+    rows = virtual_slots.in_slots(rows, heavy)
+    slot_map = virtual_slots.SlotMap.balanced(virtual_slots.slot_sizes(rows), shards=8, dealt_out=heavy)
     slot_map.save(spark, fresh_folder(spark, "slot-map"))
     return virtual_slots.place(rows, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",

@@ -1,6 +1,8 @@
 """Shards made of thousands of virtual slots, evened out by moving slots.
 
-A record's hash fixes its slot for good.  Which shard holds a slot is written in a small
+A record's hash fixes its slot for good: that of its text, so that copies share a slot, or that
+of text and doc_id for the few texts whose copies are too many for one slot.  The map lists
+these texts, and its later versions keep the list.  Which shard holds a slot is written in a small
 map; rebalancing edits the map and stores it under a new version, so only the records of
 the slots that moved go to another shard.
 """
@@ -20,18 +22,19 @@ _PARTS = 16  # of each slot, numbered apart, as one may hold very many small row
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot."""
+    """The shard of each slot, and the hashes of the texts whose copies are dealt out."""
     version: int
     shard_of: tuple[int, ...]
+    dealt_out: tuple[int, ...] = ()
 
     @classmethod
-    def balanced(cls, sizes: list[int], shards: int) -> SlotMap:
+    def balanced(cls, sizes: list[int], shards: int, dealt_out: tuple[int, ...] = ()) -> SlotMap:
         """Version 1: slots go to the shard with the fewest bytes so far, the largest first."""
         loads, shard_of = [0] * shards, [0] * len(sizes)
         for slot in sorted(range(len(sizes)), key=lambda s: (-sizes[s], s)):
             shard_of[slot] = min(range(shards), key=lambda s: (loads[s], s))
             loads[shard_of[slot]] += sizes[slot]
-        return cls(1, tuple(shard_of))
+        return cls(1, tuple(shard_of), dealt_out)
 
     def rebalanced(self, sizes: list[int], shards: int) -> SlotMap:
         """The next version: slots move from the fullest shard to the emptiest while that
@@ -52,7 +55,7 @@ class SlotMap:
             shard_of[slot] = empty
             loads[full] -= sizes[slot]
             loads[empty] += sizes[slot]
-        return SlotMap(self.version + 1, tuple(shard_of))
+        return SlotMap(self.version + 1, tuple(shard_of), self.dealt_out)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """``virtual_slot`` and ``shard``, a row for each slot."""
@@ -60,7 +63,8 @@ class SlotMap:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write this version beside the earlier ones."""
-        self.frame(spark).coalesce(1).write.parquet(f"{folder}/version={self.version}")
+        rows = self.frame(spark).withColumn("dealt_out", F.lit(list(self.dealt_out)).cast("array<long>"))
+        rows.coalesce(1).write.parquet(f"{folder}/version={self.version}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SlotMap:
@@ -68,26 +72,30 @@ class SlotMap:
         kept = spark.read.parquet(folder)
         version = kept.agg(F.max("version")).first()[0]
         rows = kept.filter(F.col("version") == version).orderBy("virtual_slot").collect()  # one row per slot
-        return cls(version, tuple(r.shard for r in rows))
+        return cls(version, tuple(r.shard for r in rows), tuple(rows[0].dealt_out))
 
 
-def records(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """``doc_id``, ``size`` (UTF-8 bytes of the text and 1), ``text_crc32`` and ``virtual_slot``.
+def records(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``size`` (UTF-8 bytes of the text and 1), ``text_crc32`` and ``text_hash``.
 
-    The slot comes from the text, so that copies share a shard.  Copies that together weigh
-    more than a quarter of a shard are dealt out by doc_id instead.  A null text is like an
-    empty one; other columns of ``docs`` play no part.
+    A null text is like an empty one; other columns of ``docs`` play no part.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    sized = materialize(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                                    F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "records")
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    # Fewer than 4 * shards groups can weigh so much.
-    heavy = (sized.groupBy("text_hash").agg(F.sum("size").alias("weight"))
-             .filter(F.col("weight") > total / (4 * shards)).select("text_hash", F.lit(True).alias("heavy")))
-    hashed = F.when(F.col("heavy"), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
-    return (sized.join(F.broadcast(heavy), "text_hash", "left")
-            .select("doc_id", "size", "text_crc32", F.pmod(hashed, F.lit(slots)).cast("int").alias("virtual_slot")))
+    return materialize(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                   F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "records")
+
+
+def heavy_texts(rows: DataFrame, shards: int) -> tuple[int, ...]:
+    """Hashes of the texts whose copies together weigh more than a quarter of a shard."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    heavy = rows.groupBy("text_hash").agg(F.sum("size").alias("weight")).filter(F.col("weight") > total / (4 * shards))
+    return tuple(sorted(r.text_hash for r in heavy.collect()))  # fewer than 4 * shards
+
+
+def in_slots(rows: DataFrame, dealt_out: tuple[int, ...] = (), slots: int = SLOTS) -> DataFrame:
+    """``rows`` with their ``virtual_slot``, which depends on nothing but the row and ``dealt_out``."""
+    hashed = F.when(F.col("text_hash").isin(*dealt_out), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
+    return rows.withColumn("virtual_slot", F.pmod(hashed, F.lit(slots)).cast("int")).drop("text_hash")
 
 
 def slot_sizes(rows: DataFrame, slots: int = SLOTS) -> list[int]:
