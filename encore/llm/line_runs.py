@@ -4,7 +4,8 @@ A run is a Parquet folder of line hashes in hash order, each with the number of
 that hold the line and the largest doc_id among them.  Each batch of documents adds a run;
 when a level has :data:`FAN_IN` runs they are merged into one run of the next level, so a
 hash is rewritten only as often as there are levels.  Lines are dropped by an anti-join of
-the documents' line hashes with the runs.
+the documents' line hashes with the runs.  The runs can be kept, and later documents checked
+against them (:func:`strip_batch`).
 """
 
 from __future__ import annotations
@@ -72,17 +73,32 @@ def strip_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: in
     separate documents that keep or lose a line together; a null doc_id never is the
     largest unless all are null.  Columns of ``docs`` named n_lines or n_dropped are replaced.
     """
+    return strip_batch(docs, LineRuns(), min_chars, min_documents, batches)[0]
+
+
+def strip_batch(docs: DataFrame, runs: LineRuns, min_chars: int = 40, min_documents: int = 5,
+                batches: int = 1) -> tuple[DataFrame, LineRuns]:
+    """:func:`strip_repeated_lines` for documents that follow those whose lines are in ``runs``,
+    and the runs with the lines of ``docs`` added, as ``batches`` new ones.
+
+    Earlier documents count towards ``min_documents``.  They are not changed any more, so a
+    repeated line that any of them holds stays in none of ``docs``.
+    """
     spark = docs.sparkSession
     lines = materialize(
         docs.select("doc_id", "text").mapInArrow(lambda b: _long_lines(b, min_chars),
                                                  "doc_id long, line binary"), "lines")
-    runs = LineRuns()
+    before = runs
     for batch in range(batches):
         mine = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch
         runs = runs.add(lines.filter(mine))
+    repeated, held = runs.repeated(spark, min_documents), F.lit(False)
+    if before.levels:
+        repeated = repeated.join(before.repeated(spark, 1).select("line", F.lit(True).alias("held")), "line", "left")
+        held = F.coalesce("held", held)
     # Stored, so that a line of very many documents can be split over tasks in the join.
-    repeated = materialize(runs.repeated(spark, min_documents).withColumnRenamed("line", "seen"), "repeated")
-    elsewhere = (F.col("line") == F.col("seen")) & ~F.col("doc_id").eqNullSafe(F.col("keeper"))
+    repeated = materialize(repeated.select(F.col("line").alias("seen"), "keeper", held.alias("earlier")), "repeated")
+    elsewhere = (F.col("line") == F.col("seen")) & (F.col("earlier") | ~F.col("doc_id").eqNullSafe(F.col("keeper")))
     kept = (lines.join(repeated, elsewhere, "left_anti")
             .groupBy(F.col("doc_id").alias("kept_id")).agg(F.collect_set("line").alias("kept_lines")))
 
@@ -97,7 +113,7 @@ def strip_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: in
             .select("row", without("row.text", "kept_lines").alias("new")))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return done.select(*(F.col("new.text") if c == "text" else F.col("row")[c].alias(c) for c in names),
-                       "new.n_lines", "new.n_dropped")
+                       "new.n_lines", "new.n_dropped"), runs
 
 
 def _hash(line: bytes, min_chars: int) -> bytes | None:

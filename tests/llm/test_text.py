@@ -98,6 +98,17 @@ def test_repeated_lines_stay_only_in_the_last_document(docs, none):
     assert line_runs.strip_repeated_lines(none).count() == 0
 
 
+def test_later_documents_lose_lines_of_earlier_ones(spark):
+    old, new, rare = "a line that the first documents hold " * 2, "a line that only later documents hold " * 2, "a line of few documents " * 2
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    first, runs = line_runs.strip_batch(frame([(i, old) for i in range(5)] + [(5, rare)]), line_runs.LineRuns())
+    assert {r.doc_id: r.text for r in first.collect()} == {**dict.fromkeys(range(4), ""), 4: old, 5: rare}
+    second, runs = line_runs.strip_batch(frame([(9, f"{old}\n{rare}"), *((i, new) for i in range(10, 15)), (None, old)]), runs)
+    assert {r.doc_id: r.text for r in second.collect()} == {9: rare, **dict.fromkeys(range(10, 14), ""), 14: new, None: ""}
+    third, _ = line_runs.strip_batch(frame([(i, rare) for i in range(20, 23)]), runs)
+    assert {r.text for r in third.collect()} == {""}
+
+
 def test_runs_are_merged_into_the_next_level(spark):
     runs = line_runs.LineRuns()
     for i in range(5):
@@ -174,8 +185,15 @@ def test_fingerprints_are_sums_over_paragraphs():
     assert multiset_hash.likeness(*map(multiset_hash.vector, (one, two))) < 0.3
 
 
+def test_likeness_of_long_repetitive_texts():
+    for count in (30_000, 60_000, 200_000):
+        whole, half = multiset_hash.vector("a" * count), multiset_hash.vector("a" * (count // 2) + "b" * (count // 2))
+        assert multiset_hash.likeness(whole, half) == pytest.approx(0.5 ** 0.5, abs=0.01) and multiset_hash.likeness(half, half) == 1
+        assert multiset_hash.added(half, whole, sign=-1) != half == multiset_hash.added(multiset_hash.added(half, whole), whole, sign=-1)
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark, docs, none, tmp_path):
-    rows = virtual_slots.records(docs, 3)
+    rows = virtual_slots.in_slots(virtual_slots.records(docs))
     sizes = virtual_slots.slot_sizes(rows)
     slots = virtual_slots.SlotMap.balanced(sizes, 3)
     placed = virtual_slots.place(rows, slots).collect()
@@ -183,14 +201,36 @@ def test_shards_are_even_and_rebalancing_moves_few_slots(spark, docs, none, tmp_
     for shard in {r.shard for r in placed}:
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
     even = [1] * 4096
-    first = virtual_slots.SlotMap.balanced(even, 3)
+    first = virtual_slots.SlotMap.balanced(even, 3, dealt_out=(-5, 7))
     grown = first.rebalanced(even, 4)
     assert sorted(Counter(grown.shard_of).values()) == [1024] * 4
     assert all(b in (a, 3) for a, b in zip(first.shard_of, grown.shard_of))
     for version in (first, grown):
         version.save(spark, str(tmp_path))
     assert virtual_slots.SlotMap.load(spark, str(tmp_path)) == grown
-    assert virtual_slots.records(none, 3).count() == 0
+    empty = virtual_slots.records(none)
+    assert virtual_slots.heavy_texts(empty, 3) == () and virtual_slots.in_slots(empty).count() == 0
+
+
+def test_slots_stay_when_rows_and_shards_are_added(spark):
+    rows = [(i, "many copies of one text" if i % 3 == 0 else f"text {i} " + "x" * (i % 40)) for i in range(6000)]
+    frame = lambda part: virtual_slots.records(spark.createDataFrame(part, "doc_id long, text string"))
+    stored = frame(rows[:3000])
+    heavy = virtual_slots.heavy_texts(stored, 8)
+    slotted = virtual_slots.in_slots(stored, heavy)
+    first = virtual_slots.SlotMap.balanced(virtual_slots.slot_sizes(slotted), 8, heavy)
+    assert len(heavy) == 1
+
+    more = virtual_slots.in_slots(frame(rows), first.dealt_out)
+    grown = first.rebalanced(virtual_slots.slot_sizes(more), 9)
+    slot_of = lambda placed: {r.doc_id: r.virtual_slot for r in placed}
+    before, after = virtual_slots.place(slotted, first).collect(), virtual_slots.place(more, grown).collect()
+    assert slot_of(before).items() <= slot_of(after).items() and len(after) == 6000
+    for placed, shards in ((before, 8), (after, 9)):
+        loads = Counter()
+        for r in placed:
+            loads[r.shard] += r["size"]
+        assert len(loads) == shards and max(loads.values()) < 1.05 * min(loads.values())
 
 
 def test_disguised_insults_are_restored_and_scored(spark, none):
