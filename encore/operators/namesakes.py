@@ -35,12 +35,16 @@ def similar_customers(ticket: DataFrame) -> DataFrame:
 
 
 def _candidates(customers: DataFrame, same: str, near: str) -> DataFrame:
-    """Ids of customers who share ``same`` and a shortened form of ``near``, by their hashes."""
+    """Ids of customers who share ``same`` and a shortened form of ``near``, by their hashes.
+
+    There is a form for every character, many times the size of the stored customers by which Spark
+    would choose a join, so it is told to sort both sides rather than to broadcast one.
+    """
     places = F.sequence(F.lit(1), F.char_length(near) + 1)  # the last one leaves nothing out
     short = F.transform(places, lambda i: F.xxhash64(F.concat(F.substring(near, F.lit(1), i - 1), F.substring(near, i + 1, F.char_length(near)))))
     forms = customers.select("ticketid", F.xxhash64(same).alias("same"), F.explode(F.array_distinct(short)).alias("form"))
     other = forms.withColumnRenamed("ticketid", "similar_ticketid")
-    return forms.join(other, ["same", "form"]).filter("ticketid < similar_ticketid").select("ticketid", "similar_ticketid")
+    return forms.join(other.hint("merge"), ["same", "form"]).filter("ticketid < similar_ticketid").select("ticketid", "similar_ticketid")
 
 
 def one_error(a: str, b: str) -> Column:

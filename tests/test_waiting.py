@@ -6,6 +6,7 @@ from encore.operators import fans, namesakes
 from encore.operators.audience import live_headlines
 from encore.operators.customers import customer_registry
 from encore.plans import booking, waiting
+from encore.sources.storage import materialize
 from encore.sources.tables import load_dataset, load_requests
 from tests.helpers import data_dir
 
@@ -68,6 +69,12 @@ def test_customers_one_typing_error_apart(spark):
     assert {(r.ticketid, r.similar_ticketid, r.differs) for r in got} == want and len(got) == len(want) > 10
 
 
+def test_shortened_spellings_are_not_broadcast(spark):
+    customers = materialize(spark.createDataFrame([(1, "ann", "a@example.com")], "ticketid long, name string, email string"), "customers")
+    joined = namesakes._candidates(customers, "name", "email")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_acts_that_share_fans(spark):
     ds = load_dataset(spark, data_dir("sf0.01"))
     people = {}
