@@ -147,6 +147,16 @@ def test_sources_come_near_their_targets_and_copies_are_spread_by_weight(spark,
     assert times and min(times) >= 0.5
 
 
+def test_weights_of_sources_change_but_keep_their_mean(spark, docs):
+    phases = {}
+    for r in curriculum.cyclic_schedules(docs, [5.0, 2.0, 1.0]).orderBy("until").collect():
+        phases.setdefault(r.source, []).append((r.until, r.weight))
+    mean = {s: sum(w * (t - b) for (t, w), b in zip(p, [0.0, *(t for t, _ in p)])) for s, p in phases.items()}
+    assert mean == {"a": 5.0, "b": 2.0, "é": 1.0, None: 5.0}
+    assert all(len({w for _, w in p}) == 2 for p in phases.values())
+    assert len({max(p, key=lambda x: x[1])[0] for p in phases.values()}) == 4
+
+
 def test_pieces_are_those_of_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
