@@ -3,11 +3,12 @@ that are wanted in two places at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import is_live, plus_minutes
 from encore.operators.schedule import MAX_GAP_MINUTES, MAX_SLOT_MINUTES
+from encore.sources.storage import materialize
 from encore.sources.tables import Dataset
 
 
@@ -63,8 +64,9 @@ def double_bookings(ds: Dataset) -> DataFrame:
     want it at the same time; none without a clash.
 
     An act is busy during its slots, a venue from the gig's start to the last end of a slot.
-    Busy times meet only those of the same act or venue on the same day, so the work of one
-    that is booked very often is spread over its days.
+    Nearly every gig wants an act or venue for one stretch of time.  Such gigs are counted in
+    order of time: those that clash with one are all that start before its end, less those that
+    are over by its start.  Only gigs with several stretches are compared one by one.
     """
     live = ds.gig.filter(is_live())
     slots = ds.act_gig.withColumn("end", plus_minutes("ontime", "duration"))
@@ -72,10 +74,45 @@ def double_bookings(ds: Dataset) -> DataFrame:
         F.lit("act").alias("kind"), F.col("actid").alias("id"), "gigid", F.col("ontime").alias("start"), "end")
     venues = live.join(slots.groupBy("gigid").agg(F.max("end").alias("end")), "gigid").select(
         F.lit("venue").alias("kind"), F.col("venueid").alias("id"), "gigid", F.col("gigdate").alias("start"), "end")
-    busy = (acts.union(venues).filter("start < end").distinct()
-            .withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))))
-    other = busy.select("kind", "id", "day", F.col("gigid").alias("other"), F.col("start").alias("other_start"),
-                        F.col("end").alias("other_end"))
-    return (busy.join(other, ["kind", "id", "day"])
-            .filter("gigid <> other and start < other_end and other_start < end")
-            .groupBy("kind", "id", "gigid").agg(F.count_distinct("other").alias("other_gigs")))
+    busy = materialize(acts.union(venues).filter("start < end").dropna(subset=["id"]).groupBy("kind", "id", "gigid")
+                       .agg(F.collect_set(F.struct("start", "end")).alias("times")), "busy")
+    once = busy.filter(F.size("times") == 1).select("kind", "id", "gigid", F.inline("times"))
+    return (_clashes_in_order(once).union(_clashes_of_split(busy))
+            .groupBy("kind", "id", "gigid").agg(F.sum("n").alias("other_gigs")).filter("other_gigs > 0"))
+
+
+def _clashes_in_order(once: DataFrame) -> DataFrame:
+    """Per gig with one stretch of time the number ``n`` of others with one that overlap it.
+
+    Starts and ends are counted day by day, and within a day in order of time, so that the
+    work of an act or venue that is booked very often is spread over its days.
+    """
+    key = ["kind", "id"]
+    # At the same moment ends come first: one who leaves then is gone.
+    points = once.select(*key, "gigid", F.inline(F.array(
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("starts")), F.struct(F.col("start").alias("at"), F.lit(1).alias("starts")))))
+    points = points.withColumn("day", F.to_date("at"))
+    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda total: F.coalesce(F.sum(total).over(earlier), F.lit(0))
+    days = (points.groupBy(*key, "day").agg(F.sum("starts").alias("s"), F.sum(1 - F.col("starts")).alias("e"))
+            .select(*key, "day", so_far("s").alias("started"), so_far("e").alias("ended")))
+    today = Window.partitionBy(*key, "day").orderBy("at", "starts")
+    started, ended = F.sum("starts").over(today), F.sum(1 - F.col("starts")).over(today)
+    counted = (points.withColumn("s", started).withColumn("e", ended).join(days, [*key, "day"])
+               .withColumn("n", F.when(F.col("starts") == 0, F.col("started") + F.col("s")).otherwise(-F.col("ended") - F.col("e"))))
+    return counted.groupBy(*key, "gigid").agg((F.sum("n") - 1).alias("n"))
+
+
+def _clashes_of_split(busy: DataFrame) -> DataFrame:
+    """The clashes in which one gig or both want the act or venue for several stretches of time:
+    ``n`` per gig, other gigs counted once."""
+    by_day = (busy.select("kind", "id", "gigid", (F.size("times") > 1).alias("split"), F.inline("times"))
+              .withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))))
+    other = by_day.filter("split").select("kind", "id", "day", F.col("gigid").alias("other"), F.col("start").alias("other_start"),
+                                          F.col("end").alias("other_end"))
+    pairs = (by_day.join(other, ["kind", "id", "day"])
+             .filter("gigid <> other and start < other_end and other_start < end")
+             .select("kind", "id", "gigid", "other", "split").distinct())
+    # A gig with one stretch is only found from the other side.
+    back = pairs.filter("not split").select("kind", "id", F.col("other").alias("gigid"), F.col("gigid").alias("other"))
+    return pairs.drop("split").union(back).groupBy("kind", "id", "gigid").agg(F.count(F.lit(1)).alias("n"))
