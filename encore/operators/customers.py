@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.expressions import CANCELLED
+from encore.functions.joins import spread_join
 from encore.functions.ranking import preceding_count
 from encore.operators.audience import live_headlines
 from encore.operators.finance import gig_balance
@@ -51,17 +52,24 @@ def customer_loyalty(ds: Dataset) -> DataFrame:
 
 
 def reconcile_ticket_prices(ds: Dataset) -> DataFrame:
-    """Tickets whose price is neither listed for their gig and price type nor a refund."""
+    """Tickets whose price is neither listed for their gig and price type nor a refund.
+
+    Prices are judged once for all tickets of a gig that share price type and cost, which leaves
+    few rows however many tickets a gig has sold; only tickets with a fault are then picked out.
+    """
     listed = ds.gig_ticket.groupBy("gigid", "pricetype").agg(
         F.min("cost").alias("lowest"), F.collect_set("cost").alias("listed"))
-    rows = (distinct_tickets(ds.ticket.select("ticketid", "gigid", "pricetype", "cost"))
+    sale = ["gigid", "pricetype", "cost"]
+    paid = (ds.ticket.select(*sale).distinct()
             .join(ds.gig.select("gigid", "gigstatus", F.lit(True).alias("known")), "gigid", "left")
             .join(listed, ["gigid", "pricetype"], "left"))
     refund = (F.col("cost") == 0) & F.coalesce(F.col("gigstatus") == CANCELLED, F.lit(False))
     fault = (F.when(F.col("known").isNull(), "GIG_NOT_FOUND").when(F.col("lowest").isNull(), "PRICETYPE_NOT_FOUND")
              .when(~F.array_contains("listed", F.col("cost")) & ~refund, "PRICE_DIFFERS"))
-    return rows.withColumn("fault", fault).filter("fault is not null").select(
-        "ticketid", "gigid", "fault", "cost", F.when(F.col("fault") == "PRICE_DIFFERS", F.col("lowest")).alias("list_price"))
+    faults = paid.withColumn("fault", fault).filter("fault is not null").select(
+        *sale, "fault", F.when(F.col("fault") == "PRICE_DIFFERS", F.col("lowest")).alias("list_price"))
+    found = spread_join(ds.ticket.select("ticketid", *sale), faults, on=sale, by=["ticketid"])
+    return distinct_tickets(found).select("ticketid", "gigid", "fault", "cost", "list_price")
 
 
 def assign_seats(ds: Dataset) -> DataFrame:
