@@ -39,7 +39,7 @@ def customer_loyalty(ds: Dataset) -> DataFrame:
     (the first by name among equals)."""
     key = ["customername", "customeremail"]
     held = ds.ticket.select("gigid", *key).dropna(subset=key).distinct()
-    seen = live_headlines(ds).select("gigid", "actname", "year").distinct().join(held, "gigid")
+    seen = spread_join(held, live_headlines(ds).select("gigid", "actname", "year").distinct(), on=["gigid"], by=key)
     per_act = seen.groupBy(*key, "actname").agg(F.count(F.lit(1)).alias("n"))
     top = per_act.groupBy(*key).agg(F.count(F.lit(1)).alias("acts"), F.min(F.struct(-F.col("n"), "actname")).alias("top"))
     per_gig = seen.groupBy(*key, "gigid").agg(F.max("year").alias("year"))  # a gig has one headline year

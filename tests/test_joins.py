@@ -21,7 +21,7 @@ def test_rows_of_a_hot_key_go_to_several_tasks(spark):
     assert joined.distinct().count() == 8000
 
 
-def test_prices_of_a_hot_gig_are_not_joined_in_one_task(spark):
+def test_prices_and_fans_of_a_hot_gig_are_not_joined_in_one_task(spark):
     ds = load_dataset(spark, data_dir("odd"))
-    for report in (customers.reconcile_ticket_prices,):
+    for report in (customers.reconcile_ticket_prices, customers.customer_loyalty):
         assert "_part" in report(ds)._jdf.queryExecution().optimizedPlan().toString()
