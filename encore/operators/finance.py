@@ -89,14 +89,20 @@ def act_venue_costs(ds: Dataset) -> DataFrame:
     its size statistics show to be small, and falls back to a partitioned
     product otherwise.
     """
-    venue = ds.venue.select("venueid", "venuename", "hirecost", "capacity")
-    act = ds.act.select("actid", "actname", "standardfee")
+    venue = _spread(ds.venue.select("venueid", "venuename", "hirecost", "capacity"))
+    act = _spread(ds.act.select("actid", "actname", "standardfee"))
     return venue.crossJoin(act).select(
         "venueid", "actid", "venuename", "actname", "hirecost", "standardfee",
         (F.col("hirecost").cast("long") + F.col("standardfee").cast("long")).alias("total_cost"),
         "capacity")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in as many parts as a shuffle has.  Venues and acts are small tables, often of a
+    single part, but all their pairs would then be one task's work.  Either may be broadcast."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.columns[0])
+
+
 def _dec(name: str):
     return F.col(name).cast("decimal(38,0)")
 
@@ -112,7 +118,8 @@ def feasible_gigs(ds: Dataset) -> DataFrame:
     The test is rearranged per venue into the highest act fee it can carry,
     floor((capacity * S - hirecost * N) / N), computed once per venue in
     decimal(38,0); the pair condition is then a plain integer comparison,
-    and the exact ceiling is computed only for the feasible pairs.
+    and the exact ceiling is computed only for the feasible pairs, in 64-bit
+    integers where C * N is sure to fit.
     """
     totals = live_ticket_totals(ds.gig, ds.ticket).agg(
         F.sum("income").cast("decimal(38,0)").alias("_s"),
@@ -120,13 +127,16 @@ def feasible_gigs(ds: Dataset) -> DataFrame:
     usable = totals.filter((F.col("_n") > 0) & (F.col("_s") > 0))
     headroom = _dec("capacity") * F.col("_s") - _dec("hirecost") * F.col("_n")
     # floor(a / n) for n > 0 is -ceil(-a / n).
-    venues = (ds.venue.select("venueid", "venuename", "hirecost", "capacity")
+    venues = (_spread(ds.venue.select("venueid", "venuename", "hirecost", "capacity"))
               .crossJoin(F.broadcast(usable))  # one row
               .withColumn("_max_fee", (-ceil_div(-headroom, F.col("_n"))).cast("long")))
-    act = ds.act.select("actid", "actname", "standardfee")
-    pairs = venues.join(act, F.col("standardfee") <= F.col("_max_fee"))
-    need = (_dec("hirecost") + _dec("standardfee")) * F.col("_n")
-    required = ceil_div(need, F.col("_s")).cast("long")
+    act = _spread(ds.act.select("actid", "actname", "standardfee"))
+    pairs = (venues.withColumn("_long_n", F.col("_n").cast("long")).withColumn("_long_s", F.col("_s").cast("long"))
+             .join(act, F.col("standardfee") <= F.col("_max_fee")))
+    cost = F.col("hirecost").cast("long") + F.col("standardfee").cast("long")
+    exact = ceil_div((_dec("hirecost") + _dec("standardfee")) * F.col("_n"), F.col("_s")).cast("long")
+    # Two 32-bit costs add up to less than 2^32 in size, so the product stays below 2^63.
+    required = F.when(F.col("_long_n") < 2**31, ceil_div(cost * F.col("_long_n"), F.col("_long_s"))).otherwise(exact)
     return (pairs.select("venueid", "actid", "venuename", "actname", "capacity",
                          required.alias("ticket_required"))
             .orderBy(F.col("venuename"),

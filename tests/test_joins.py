@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from encore.functions.joins import spread_join
-from encore.operators import customers
+from encore.operators import customers, finance
 from encore.sources.tables import load_dataset
 from tests.helpers import assert_same_rows, data_dir
 
@@ -25,3 +25,8 @@ def test_prices_and_fans_of_a_hot_gig_are_not_joined_in_one_task(spark):
     ds = load_dataset(spark, data_dir("odd"))
     for report in (customers.reconcile_ticket_prices, customers.customer_loyalty):
         assert "_part" in report(ds)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_of_venues_and_acts_are_made_by_many_tasks(spark):
+    ds = load_dataset(spark, data_dir("odd"))
+    assert finance.act_venue_costs(ds).rdd.getNumPartitions() >= 8
