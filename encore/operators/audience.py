@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.ranking import global_rank
-from encore.operators.tickets import distinct_tickets, live_gigs, ticket_totals
+from encore.operators.tickets import distinct_tickets, is_summary, live_gigs, ticket_totals
 from encore.sources.storage import materialize
 from encore.sources.tables import Dataset
 
@@ -122,6 +122,8 @@ def act_headline_years(ds: Dataset) -> DataFrame:
 
 def _customer_gig_tickets(ds: Dataset) -> DataFrame:
     """Distinct tickets per (gig, customer), both customer fields present."""
+    if is_summary(ds.ticket):
+        return ds.ticket.dropna(subset=["customername", "customeremail"]).select("gigid", "customername", "customeremail", "tickets")
     tickets = (ds.ticket.filter(F.col("customername").isNotNull()
                                 & F.col("customeremail").isNotNull())
                .select("gigid", "ticketid", "customername", "customeremail"))

@@ -19,8 +19,23 @@ def distinct_tickets(ticket: DataFrame) -> DataFrame:
     return ticket.dropDuplicates(["ticketid"])
 
 
+def sales_by_customer(ticket: DataFrame) -> DataFrame:
+    """(gigid, customername, customeremail, tickets, income) over distinct tickets.  The reports
+    take this summary in place of the ticket table; null names are a customer like any other."""
+    customer = ["gigid", "customername", "customeremail"]
+    per_ticket = ticket.groupBy(*customer, "ticketid").agg(F.max("cost").alias("cost"))
+    return per_ticket.groupBy(*customer).agg(F.count(F.lit(1)).alias("tickets"), F.sum("cost").cast("long").alias("income"))
+
+
+def is_summary(ticket: DataFrame) -> bool:
+    """Whether ``ticket`` was made by :func:`sales_by_customer`."""
+    return "ticketid" not in ticket.columns
+
+
 def ticket_totals(ticket: DataFrame) -> DataFrame:
     """(gigid, tickets_sold, income) over distinct tickets, for gigs with tickets."""
+    if is_summary(ticket):
+        return ticket.groupBy("gigid").agg(F.sum("tickets").alias("tickets_sold"), F.sum("income").cast("long").alias("income"))
     per_ticket = ticket.groupBy("gigid", "ticketid").agg(F.max("cost").alias("cost"))
     return per_ticket.groupBy("gigid").agg(
         F.count(F.lit(1)).alias("tickets_sold"),

@@ -1,9 +1,9 @@
 """One nightly run: read the six tables once and write five reports.
 
 The ticket table, by far the largest, is scanned once: its copies are dropped
-and the columns that reports need are stored.  The break-even, sales, regulars,
-feasibility and audit reports are built from that copy, each written as its
-own table.
+and what each customer bought for each gig is stored.  The break-even, sales,
+regulars, feasibility and audit reports are built from these sums, each written
+as its own table.
 
 Run from the command line::
 
@@ -15,9 +15,9 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import audience, finance, schedule
+from encore.operators.tickets import sales_by_customer
 from encore.sources.storage import fresh_folder, materialize
 from encore.sources.tables import load_dataset, table_path, write_table
 
@@ -33,10 +33,7 @@ REPORTS = {
 def run_nightly(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write every report under ``target``; returns (report_name, rows)."""
     ds = load_dataset(spark, source)
-    # Null customer fields are a group of their own, so gig totals stay whole.
-    sold = ds.ticket.groupBy("gigid", "ticketid", "customername", "customeremail").agg(
-        F.max("cost").alias("cost"))
-    ds = ds.replace(ticket=materialize(sold, "sold-tickets"))
+    ds = ds.replace(ticket=materialize(sales_by_customer(ds.ticket), "sales"))
     counts = []
     for name, build in REPORTS.items():
         write_table(build(ds), target, name)

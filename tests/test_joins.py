@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.joins import spread_join
 from encore.operators import customers, finance
+from encore.operators.tickets import is_summary, sales_by_customer, ticket_totals
 from encore.sources.tables import load_dataset
 from tests.helpers import assert_same_rows, data_dir
 
@@ -30,3 +31,11 @@ def test_prices_and_fans_of_a_hot_gig_are_not_joined_in_one_task(spark):
 def test_pairs_of_venues_and_acts_are_made_by_many_tasks(spark):
     ds = load_dataset(spark, data_dir("odd"))
     assert finance.act_venue_costs(ds).rdd.getNumPartitions() >= 8
+
+
+def test_reports_read_sums_as_they_read_tickets(spark):
+    ds = load_dataset(spark, data_dir("odd"))
+    sales = sales_by_customer(ds.ticket)
+    assert is_summary(sales) and not is_summary(ds.ticket)
+    assert_same_rows(ticket_totals(sales).select("gigid", "tickets_sold", "income").collect(),
+                     ticket_totals(ds.ticket).select("gigid", "tickets_sold", "income").collect())
