@@ -1,6 +1,7 @@
 """Queues, last sales, similar customers and shared fans against plain Python."""
 
 import datetime as dt
+import tempfile
 
 from encore.operators import fans, namesakes
 from encore.operators.audience import live_headlines
@@ -8,6 +9,7 @@ from encore.operators.customers import customer_registry
 from encore.plans import booking, waiting
 from encore.sources.storage import materialize
 from encore.sources.tables import load_dataset, load_requests
+from tests import golden
 from tests.helpers import data_dir
 
 
@@ -89,3 +91,27 @@ def test_acts_that_share_fans(spark):
                 want[a, b] = (len(people[a]), len(people[b]), both)
     got = {(r.actname, r.other_actname): (r.fans, r.other_fans, r.shared) for r in fans.acts_with_shared_fans(ds, least=0.1).collect()}
     assert got.items() <= want.items() and len(got) >= 0.99 * len(want) > 0
+
+
+def test_samples_of_fans_find_the_pairs_that_all_fans_do(spark, monkeypatch):
+    ds = load_dataset(spark, data_dir("sf0.01"))
+    every = set(fans.acts_with_shared_fans(ds).collect())
+    monkeypatch.setattr(fans, "BLOCK", 60)
+    sampled = fans.acts_with_shared_fans(ds, sample=50).collect()
+    assert set(sampled) <= every and len(set(sampled)) == len(sampled) >= 0.99 * len(every) > 0
+
+
+def test_acts_that_share_only_frequent_buyers_are_not_counted_one_by_one(spark, monkeypatch):
+    # Made-up customers: 36 go to every gig, 264 to a single one, except that the last two gigs share 100.
+    gigs = range(1, 31)
+    who = lambda gig, n: f"all {n}" if n < 36 else f"both {n}" if gig > 28 and n < 136 else f"{gig} {n}"
+    tickets = [(gig * 1000 + n, gig, "A", 5, who(gig, n), "a@example.com") for gig in gigs for n in range(300)]
+    start = golden.ts("2020-06-01 20:00")
+    folder = golden.write(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/d", ticket=tickets,
+                          act=[(gig, f"Act {gig}", "pop", 1, 5) for gig in gigs], gig=[(gig, 1, "Gig", start, "GoingAhead") for gig in gigs],
+                          act_gig=[(gig, gig, 5, start, 60) for gig in gigs])
+    stored = {}
+    monkeypatch.setattr(fans, "materialize", lambda df, label: stored.setdefault(label, materialize(df, label)))
+    got = fans.acts_with_shared_fans(load_dataset(spark, folder)).collect()
+    assert [tuple(r)[:5] for r in got] == [("Act 29", "Act 30", 300, 300, 136)]
+    assert stored["pairs"].count() == 1
